@@ -73,7 +73,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def timestamp_to_epoch_nanos(c: ColumnOrName) -> Column:
     """Nanoseconds since 1970-01-01 of a zoneless timestamp, read as UTC."""
-    micros = F.timestampdiff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
+    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
     return micros * F.lit(1000)
 
 
@@ -82,7 +82,7 @@ def epoch_nanos_to_timestamp(c: ColumnOrName) -> Column:
     microseconds.  Decimal division keeps all 19 digits, the cast to long
     truncates toward zero, and nothing depends on the session time zone."""
     micros = (_col(c).cast("decimal(20,0)") / F.lit(1000)).cast("long")
-    return F.timestampadd("MICROSECOND", micros, F.expr(EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
 
 
 def epoch_nanos_to_date(c: ColumnOrName) -> Column:
