@@ -31,8 +31,9 @@ def clean_text(c: ColumnOrName) -> Column:
 
 def file_date(path: ColumnOrName) -> Column:
     """The date written in a landing file's name, e.g. sales_2026-03-10.csv."""
-    text = F.regexp_extract(_col(path), FILE_DATE_PATTERN, 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+    # The pattern already fixes the layout, so a plain cast (Spark's fast
+    # date parser) replaces a formatter-based parse; no match gives NULL.
+    return F.regexp_extract(_col(path), FILE_DATE_PATTERN, 1).try_cast("date")
 
 
 def surrogate_key(*parts: ColumnOrName) -> Column:

@@ -1,0 +1,20 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A fact delivered as a few large unsplittable files (one Parquet row group,
+    one JSON document) is read by a few tasks, and everything before the first
+    shuffle (cleaning, the map-side sort of the per-key limit) would run on
+    them alone.  A round-robin repartition spreads that work.  On a wide scan
+    (the normal case at scale) nothing is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -26,6 +26,7 @@ from depotflow.functions.columns import (
 )
 from depotflow.functions.status import delivery_status, price_segment, stock_status
 from depotflow.operators.dedup import latest_per_key
+from depotflow.operators.partitioning import spread_thin_scan
 from depotflow.plans import staging
 from depotflow.sources.tables import read_table
 
@@ -129,10 +130,15 @@ def clean_inventory(stg: DataFrame) -> DataFrame:
 
 def shipment_rows(stg: DataFrame) -> DataFrame:
     """Per-row cleaning of shipment records: ids, dates, delay and status."""
+    return shipment_values(stg.withColumn("shipment_id", normalize_id("shipment_id")))
+
+
+def shipment_values(rows: DataFrame) -> DataFrame:
+    """Cleaned shipment columns from records whose shipment_id is already normalised."""
     expected = F.to_date("expected_delivery_date")
     actual = F.to_date("actual_delivery_date")
-    return stg.select(
-        normalize_id("shipment_id").alias("shipment_id"),
+    return rows.select(
+        "shipment_id",
         normalize_id("warehouse_id").alias("warehouse_id"),
         normalize_id("store_id").alias("store_id"),
         normalize_id("product_id").alias("product_id"),
@@ -160,14 +166,23 @@ def finish_shipments(kept: DataFrame) -> DataFrame:
 
 
 def clean_shipments(stg: DataFrame) -> DataFrame:
-    kept = latest_per_key(shipment_rows(stg), ["shipment_id"], fact_order())
-    return finish_shipments(kept)
+    """Newest version per shipment.  The version is chosen on the raw record
+    (only the key is normalised before the shuffle) and the surviving rows are
+    cleaned after it, in parallel across the shuffle partitions."""
+    keyed = stg.withColumn("shipment_id", normalize_id("shipment_id"))
+    kept = latest_per_key(keyed, ["shipment_id"], fact_order())
+    return finish_shipments(shipment_values(kept))
 
 
 def sale_rows(stg: DataFrame) -> DataFrame:
     """Per-row cleaning of sale records: ids, money as decimals, net amount."""
-    return stg.select(
-        normalize_id("transaction_id").alias("transaction_id"),
+    return sale_values(stg.withColumn("transaction_id", normalize_id("transaction_id")))
+
+
+def sale_values(rows: DataFrame) -> DataFrame:
+    """Cleaned sale columns from records whose transaction_id is already normalised."""
+    return rows.select(
+        "transaction_id",
         normalize_id("store_id").alias("store_id"),
         normalize_id("product_id").alias("product_id"),
         F.col("quantity_sold").cast("long").alias("quantity_sold"),
@@ -194,8 +209,11 @@ def finish_sales(kept: DataFrame) -> DataFrame:
 
 
 def clean_stores_sales(stg: DataFrame) -> DataFrame:
-    kept = latest_per_key(sale_rows(stg), ["transaction_id"], fact_order())
-    return finish_sales(kept)
+    """Newest version per transaction, chosen on the raw record; money and ids
+    are cleaned on the surviving rows only, after the shuffle."""
+    keyed = stg.withColumn("transaction_id", normalize_id("transaction_id"))
+    kept = latest_per_key(keyed, ["transaction_id"], fact_order())
+    return finish_sales(sale_values(kept))
 
 
 # Full builds over the raw tables under ``root``.
@@ -222,17 +240,17 @@ def int_stores_details(spark: SparkSession, root: str) -> DataFrame:
 
 def int_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Clean stock snapshots: one row per warehouse, product and day, with hashed key and status."""
-    return clean_inventory(staging.stg_inventory(read_table(spark, root, "inventory")))
+    return clean_inventory(staging.stg_inventory(spread_thin_scan(read_table(spark, root, "inventory"))))
 
 
 def int_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Clean shipments: newest version per shipment, delivery dates, signed delay and status."""
-    return clean_shipments(staging.stg_shipments(read_table(spark, root, "shipments")))
+    return clean_shipments(staging.stg_shipments(spread_thin_scan(read_table(spark, root, "shipments"))))
 
 
 def int_stores_sales(spark: SparkSession, root: str) -> DataFrame:
     """Clean sales: newest version per transaction, money as decimals, net after discount."""
-    return clean_stores_sales(staging.stg_stores_sales(read_table(spark, root, "stores_sales")))
+    return clean_stores_sales(staging.stg_stores_sales(spread_thin_scan(read_table(spark, root, "stores_sales"))))
 
 
 class Clean:
