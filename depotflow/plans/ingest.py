@@ -23,8 +23,6 @@ output is replaced rather than appended, the replay changes nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,14 +147,16 @@ def iso_date_text(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM-dd")
 
 
-def to_lake_rows(typed: DataFrame, contract: C.Contract, relative_path: F.Column, strict: bool = False) -> DataFrame:
+def to_lake_rows(typed: DataFrame, contract: C.Contract, strict: bool = False) -> DataFrame:
+    """Lake rows: contract columns, the file date for daily facts, and the
+    lineage of each record (landing path, line, landing time of the file)."""
     kept = apply_duplicate_rule(typed, contract, ["_location"])
     cols = [F.col(c) for c in contract.names]
     if strict:
         cols = [iso_date_text(c).alias(c) if isinstance(t, T.DateType) else F.col(c) for c, t in contract.columns]
     if contract.dated_files:
         cols.append(file_date("_location").alias("file_date"))
-    return kept.select(*cols, relative_path.alias(SOURCE_FILE))
+    return kept.select(*cols, "_line", "_ingested_at", F.col("path").alias(SOURCE_FILE))
 
 
 def lake_path(lake_root: str, entity: str) -> str:
@@ -179,20 +179,15 @@ def read_lake(spark: SparkSession, lake_root: str, contract: C.Contract) -> Data
     return df.select(*cols)
 
 
-@dataclass
-class IngestResult:
-    files: DataFrame
-    duplicates: DataFrame | None
-
-
-def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple[str, str]], lake_root: str,
+def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple], lake_root: str,
                   strict: bool = False) -> DataFrame:
     """Check, cast, deduplicate and write the given files of one entity.
 
-    ``files`` holds (relative path, location) pairs.  Returns the duplicate
-    report of these files.
+    ``files`` holds (relative path, location, landing time) of each file;
+    the landing time becomes the records' ``_ingested_at``.  Returns the
+    duplicate report of these files.
     """
-    locations = [loc for _, loc in files]
+    locations = [loc for _, loc, _ in files]
     headers, records = read_landing(spark, locations, contract)
     check_drift(headers, contract)
     typed = cast_records(records, contract)
@@ -200,36 +195,50 @@ def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple[s
         bad = [r[0] for r in strict_violations(typed, contract, ["_location"]).select("_location").distinct().limit(ERROR_SAMPLE).collect()]
         if bad:
             _fail(f"strict ingest rules broken in {contract.name} landing file", bad)
-    paths = spark.createDataFrame(files, "path string, _location string")
-    relative = F.col("path")
-    rows = to_lake_rows(typed.join(F.broadcast(paths), "_location"), contract, relative, strict)
+    paths = spark.createDataFrame(files, "path string, _location string, _ingested_at timestamp")
+    rows = to_lake_rows(typed.join(F.broadcast(paths), "_location"), contract, strict)
     write_lake(rows, lake_root, contract.name)
-    report = duplicate_report(typed, contract, ["_location"]).join(F.broadcast(paths), "_location")
+    report = duplicate_report(typed, contract, ["_location"]).join(F.broadcast(paths.drop("_ingested_at")), "_location")
     return report.select("entity", F.col("path").alias("_file"), "_line", "kind")
 
 
-def ingest_run(spark: SparkSession, landing_root: str, lake_root: str, ledger_path: str,
-               strict: bool = False, stop_before_ledger: bool = False) -> DataFrame:
-    """One ingest run over the landing root.  Returns the files it processed
-    (path, entity, fingerprint, reason).
-
-    File metadata (not data) of the picked files is collected to plan one read
-    per entity; every record is processed on the executors.
-    """
+def plan_ingest(spark: SparkSession, landing_root: str, ledger_path: str) -> list:
+    """Files under the landing root that are new or changed since the ledger
+    recorded them (file metadata only: path, location, entity, size, time)."""
     listing = landing.route_by_prefix(landing.list_landing_files(spark, landing_root))
     listing = listing.withColumn("fingerprint", landing.fingerprint(listing))
     picked = landing.changed_files(listing, landing.read_ledger(spark, ledger_path))
-    chosen = picked.select("path", "location", "entity", "fingerprint", "reason").collect()
-    by_entity: dict[str, list[tuple[str, str]]] = {}
+    return picked.select("path", "location", "entity", "modified", "fingerprint", "reason").orderBy("path").collect()
+
+
+def ingest_files(spark: SparkSession, chosen: list, lake_root: str, strict: bool = False) -> None:
+    by_entity: dict[str, list[tuple]] = {}
     for r in chosen:
-        by_entity.setdefault(r.entity, []).append((r.path, r.location))
+        by_entity.setdefault(r.entity, []).append((r.path, r.location, r.modified))
     for entity, files in sorted(by_entity.items()):
         ingest_entity(spark, C.contract(entity), files, lake_root, strict)
-    processed = spark.createDataFrame(
+
+
+def processed_files(spark: SparkSession, chosen: list) -> DataFrame:
+    return spark.createDataFrame(
         [(r.path, r.entity, r.fingerprint, r.reason) for r in chosen],
         "path string, entity string, fingerprint string, reason string",
     )
-    if not stop_before_ledger and chosen:
+
+
+def ingest_run(spark: SparkSession, landing_root: str, lake_root: str, ledger_path: str,
+               strict: bool = False) -> DataFrame:
+    """One ingest run over the landing root.  Returns the files it processed
+    (path, entity, fingerprint, reason).
+
+    File metadata (not data) of the picked files is collected to plan one read
+    per entity; every record is processed on the executors.  The ledger is
+    written after the lake.
+    """
+    chosen = plan_ingest(spark, landing_root, ledger_path)
+    ingest_files(spark, chosen, lake_root, strict)
+    processed = processed_files(spark, chosen)
+    if chosen:
         landing.record_in_ledger(processed, ledger_path)
     return processed
 

@@ -21,59 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from depotflow.operators.dedup import latest_per_key
-
-VERSION_PREFIX = "version-"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
-def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: a folder as is; a single file as
-    a glob matching only that file (the source lists folders or globs)."""
-    if is_directory(spark, path):
-        return path
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return f"{parent}/{name[:-1]}[{name[-1]}]"
-
-
-class VersionedTable:
-    """A table kept as numbered version folders under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def committed_versions(self) -> list[int]:
-        fs, hpath = _fs(self.spark, self.root)
-        if not fs.exists(hpath):
-            return []
-        versions = []
-        jvm = self.spark.sparkContext._jvm
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    versions.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(versions)
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        return self.spark.read.parquet(self.path(versions[-1])) if versions else None
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+from depotflow.sources.versioned import VersionedTable, stream_source_path
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
