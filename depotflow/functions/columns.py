@@ -98,3 +98,14 @@ def delivery_delay_days(expected: ColumnOrName, actual: ColumnOrName) -> Column:
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.to_date(F.date_trunc("week", _col(day)))
+
+
+def to_quantity(c: ColumnOrName) -> Column:
+    """Quantities are whole numbers; the input is already integral."""
+    return _col(c).cast("long")
+
+
+def shard_file_name(c: ColumnOrName) -> Column:
+    """``sales_2026_03_10`` written as ``sales_2026-03-10``, the landing-file
+    form whose date the file-date rule reads."""
+    return F.regexp_replace(_col(c), r"^(.*)_(\d{4})_(\d{2})_(\d{2})$", "$1_$2-$3-$4")

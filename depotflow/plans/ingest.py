@@ -264,3 +264,10 @@ def schema_drift_check_of(spark: SparkSession, landing_root: str, contract: C.Co
     for df in out[1:]:
         result = result.unionByName(df)
     return result
+
+
+def reject_duplicates(typed: DataFrame, contract: C.Contract) -> None:
+    """Strict mode: any duplicate inside a file fails it, naming the file."""
+    bad = [r[0] for r in duplicate_report(typed, contract, ["_location"]).select("_location").distinct().limit(ERROR_SAMPLE).collect()]
+    if bad:
+        _fail(f"duplicate records in {contract.name} landing file", bad)

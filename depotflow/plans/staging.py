@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from depotflow import contracts as C
 from depotflow.functions.columns import file_date
+from depotflow.sources.tables import materialize_view, read_table
 
 SOURCE_TAG = "_source_table"
 
@@ -62,3 +63,13 @@ STAGERS = {
     "shipments": stg_shipments,
     "stores_sales": stg_stores_sales,
 }
+
+
+def publish_staging_views(spark, root: str) -> list[str]:
+    """Register every staging model over the raw tables under ``root`` as a
+    temporary view named ``stg_<entity>``, for SQL users."""
+    names = []
+    for entity, stager in STAGERS.items():
+        materialize_view(stager(read_table(spark, root, entity)), f"stg_{entity}")
+        names.append(f"stg_{entity}")
+    return names

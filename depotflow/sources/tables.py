@@ -33,3 +33,16 @@ class RawTables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a (staging) model as a temporary view; it stays lazy."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def materialize_table(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Rebuild a table of a layer (``<root>/<layer>/<name>``), replacing it whole."""
+    path = f"{root.rstrip('/')}/{layer}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return path
