@@ -160,3 +160,33 @@ known AS (
   QUALIFY row_number() OVER (PARTITION BY d.d, r.sid ORDER BY r.fd DESC, r._ingested_at DESC, r._line) = 1)
 SELECT as_of_date, delivery_status, count(*) AS shipments FROM known GROUP BY ALL
 """
+
+
+def carrier_weekly_trend_of(shipments: DataFrame) -> DataFrame:
+    """Per carrier and shipping week: shipments, late rate and average delay,
+    with the late-rate change from the carrier's previous week present."""
+    from depotflow.functions.columns import week_start
+
+    weekly = shipments.groupBy("carrier", week_start(F.to_date("shipment_date")).alias("week_start")).agg(*status_counts())
+    # Shipments without a date form their own week, last and without a change.
+    w = Window.partitionBy("carrier").orderBy(F.col("week_start").asc_nulls_last())
+    rated = weekly.select("carrier", "week_start", "shipments", *rates())
+    change = F.when(F.col("week_start").isNotNull(), F.col("late_rate") - F.lag("late_rate").over(w))
+    return rated.select(
+        "carrier", "week_start", "shipments", "late_rate", "avg_delay_days", change.alias("late_rate_change"),
+    )
+
+
+def carrier_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and week: shipments, late rate, average delay and the late-rate change."""
+    return carrier_weekly_trend_of(Clean(spark, root).shipments)
+
+
+CARRIER_WEEKLY_TREND_SQL = with_clean_tables(f"""
+, weekly AS (SELECT carrier, CAST(date_trunc('week', CAST(shipment_date AS DATE)) AS DATE) AS week_start, {_STATUS_MEASURES}
+             FROM int_shipments GROUP BY ALL)
+SELECT carrier, week_start, shipments, late_rate, avg_delay_days,
+       CASE WHEN week_start IS NOT NULL
+            THEN late_rate - lag(late_rate) OVER (PARTITION BY carrier ORDER BY week_start NULLS LAST) END AS late_rate_change
+FROM weekly
+""")

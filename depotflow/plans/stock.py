@@ -312,3 +312,56 @@ SELECT warehouse_id, snapshot_date, total_units_on_hand,
 FROM perf WHERE snapshot_date IS NOT NULL
 WINDOW w AS (PARTITION BY warehouse_id ORDER BY snapshot_date)
 """)
+
+
+def product_price_changes_of(staged_products: DataFrame) -> DataFrame:
+    """Per product, each delivery of the product list whose rounded price
+    differs from the product's previous delivery.
+
+    One row per (product, delivery) is kept first (the earliest line, as the
+    clean dimension does within a delivery), so the window per product holds
+    one row per delivery of the list.
+    """
+    from depotflow.functions.columns import normalize_id, to_money
+
+    rows = staged_products.select(
+        normalize_id("product_id").alias("product_id"),
+        normalize_id("supplier_id").alias("supplier_id"),
+        to_money("unit_price", 12).alias("unit_price"),
+        "_ingested_at", "_line",
+    )
+    per_delivery = latest_per_key(rows, ["product_id", "_ingested_at"], [F.col("_line").asc()])
+    w = Window.partitionBy("product_id").orderBy("_ingested_at")
+    with_prev = per_delivery.select(
+        "product_id", "supplier_id", F.col("_ingested_at").alias("delivered_at"),
+        F.lag("unit_price").over(w).alias("old_price"), F.col("unit_price").alias("new_price"),
+        F.lag("_ingested_at").over(w).alias("_prev"),
+    )
+    changed = with_prev.where(F.col("_prev").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return changed.select("product_id", "supplier_id", "delivered_at", "old_price", "new_price",
+                          (F.col("new_price") - F.col("old_price")).alias("price_change"))
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose price changed between deliveries of the product list."""
+    from depotflow.plans import staging
+    from depotflow.sources.tables import read_table
+
+    return product_price_changes_of(staging.stg_products(read_table(spark, root, "products")))
+
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH per_delivery AS (
+  SELECT upper(trim(product_id)) AS product_id, upper(trim(supplier_id)) AS supplier_id,
+         CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(12,2)) AS unit_price, _ingested_at
+  FROM products
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(product_id)), _ingested_at ORDER BY _line) = 1),
+prev AS (
+  SELECT product_id, supplier_id, _ingested_at AS delivered_at,
+         lag(unit_price) OVER (PARTITION BY product_id ORDER BY _ingested_at) AS old_price,
+         unit_price AS new_price,
+         lag(_ingested_at) OVER (PARTITION BY product_id ORDER BY _ingested_at) AS p
+  FROM per_delivery)
+SELECT product_id, supplier_id, delivered_at, old_price, new_price, new_price - old_price AS price_change
+FROM prev WHERE p IS NOT NULL AND old_price IS DISTINCT FROM new_price
+"""

@@ -127,3 +127,11 @@ def test_demand_forecast_covers_next_week(spark, sf001):
     days = {r.forecast_date for r in rows}
     assert len(days) == 7 and min(days) > last
     assert all(r.forecast_units >= 0 and r.history_days >= 1 for r in rows)
+
+
+@pytest.mark.parametrize("job,sql", [(D.carrier_weekly_trend, D.CARRIER_WEEKLY_TREND_SQL),
+                                     (S.product_price_changes, S.PRODUCT_PRICE_CHANGES_SQL)],
+                         ids=["carrier_weekly_trend", "product_price_changes"])
+def test_added_queries_match_reference(spark, sf001, odd, job, sql):
+    for root in (sf001, odd):
+        assert_same(job(spark, root), duck(root), sql)
