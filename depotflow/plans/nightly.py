@@ -7,8 +7,9 @@ A run moves landing files through every layer:
         -> quality checks
 
 Every write is repeatable: the lake replaces each source file's output, raw
-tables replace each delivery's partition, intermediate tables and marts are
-written as new versions.  The ingest ledger is written only after the lake
+tables replace each delivery's partition, fact tables rewrite only the date
+partitions a run touches, and dimensions and marts are written as new
+versions.  The ingest ledger is written only after the lake
 and raw writes, so a run stopped in between is resumed by running it again:
 the unfinished files are picked again and their writes replace themselves.
 """
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 from depotflow import contracts as C
 from depotflow.plans import ingest, intermediate, marts, quality, staging
 from depotflow.plans.incremental import (
-    inventory_daily_run,
-    sales_daily_run,
-    shipments_daily_run,
+    INVENTORY_TABLE,
+    SALES_TABLE,
+    SHIPMENTS_TABLE,
+    inventory_daily_merge,
+    sales_daily_merge,
+    shipments_daily_merge,
     upsert_by_key,
 )
 from depotflow.sources import lake, landing
+from depotflow.sources.partitioned import PartitionedTable
 from depotflow.sources.versioned import VersionedTable
 
 
@@ -53,6 +58,10 @@ class Layout:
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(SparkSession.getActiveSession(), f"{self.root}/{layer}/{name}")
 
+    def fact_table(self, name: str, spec) -> PartitionedTable:
+        partition_col, keys = spec
+        return PartitionedTable(SparkSession.getActiveSession(), f"{self.root}/intermediate/{name}", partition_col, keys)
+
 
 class StoppedBeforeLedger(RuntimeError):
     """Raised by a run asked to stop after its data writes (used to rehearse restarts)."""
@@ -81,20 +90,17 @@ def daily_sales_run(spark: SparkSession, landing_root: str, layout: Layout, stop
     """One day of the sales load: new landing files to lake and raw, then the
     clean sales table upserted from the raw rows after its mark."""
     land_and_load(spark, landing_root, layout, stop_before_ledger)
-    target_table = layout.table("intermediate", "int_stores_sales")
+    table = layout.fact_table("int_stores_sales", SALES_TABLE)
     raw = lake.read_raw(spark, layout.raw, "stores_sales")
-    target = target_table.read()
-    if raw is None:
-        return target
-    updated = sales_daily_run(target, staging.stg_stores_sales(raw))
-    target_table.write(updated, _next_version(target_table))
-    return target_table.read()
+    if raw is not None:
+        sales_daily_merge(table, staging.stg_stores_sales(raw))
+    return table.read()
 
 
 FACT_RUNS = {
-    "stores_sales": ("int_stores_sales", sales_daily_run, staging.stg_stores_sales),
-    "shipments": ("int_shipments", shipments_daily_run, staging.stg_shipments),
-    "inventory": ("int_inventory", inventory_daily_run, staging.stg_inventory),
+    "stores_sales": ("int_stores_sales", sales_daily_merge, staging.stg_stores_sales, SALES_TABLE),
+    "shipments": ("int_shipments", shipments_daily_merge, staging.stg_shipments, SHIPMENTS_TABLE),
+    "inventory": ("int_inventory", inventory_daily_merge, staging.stg_inventory, INVENTORY_TABLE),
 }
 
 DIMENSIONS = {
@@ -109,11 +115,11 @@ def refresh_intermediate(spark: SparkSession, layout: Layout) -> dict[str, DataF
     """Upsert every intermediate table from the raw tables: facts take rows
     after their mark, dimensions take their latest deliveries."""
     out = {}
-    for name, (table_name, run, stager) in FACT_RUNS.items():
+    for name, (table_name, merge, stager, spec) in FACT_RUNS.items():
         raw = lake.read_raw(spark, layout.raw, name)
-        table = layout.table("intermediate", table_name)
+        table = layout.fact_table(table_name, spec)
         if raw is not None:
-            table.write(run(table.read(), stager(raw)), _next_version(table))
+            merge(table, stager(raw))
         out[table_name] = table.read()
     for name, (table_name, clean, keys) in DIMENSIONS.items():
         raw = lake.read_raw(spark, layout.raw, name)

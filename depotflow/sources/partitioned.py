@@ -1,0 +1,118 @@
+"""Keyed tables partitioned by a date, merged in place one partition at a time.
+
+A daily run or a micro-batch touches few dates: the dates of its own rows and
+the dates still holding an older version of one of its keys.  Only those
+partitions are rebuilt:
+
+1. the batch keys are matched against the target's key and partition columns
+   (a narrow scan) to find the partitions holding replaced versions;
+2. the rows of the touched partitions and the batch are merged, keeping the
+   best row per key;
+3. the result is staged in a new folder (Spark will not overwrite a path it
+   is reading), then written back with dynamic partition overwrite;
+4. a touched partition left without rows is overwritten with an empty frame.
+
+The merge keeps the best row per key under a total order, so a run that is
+interrupted and repeated converges to the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from depotflow.operators.dedup import latest_per_key
+from depotflow.session import new_work_dir
+
+BATCH_FLAG = "_from_batch"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+class PartitionedTable:
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self.keys = list(keys)
+
+    def exists(self) -> bool:
+        fs, p = _fs(self.spark, self.path)
+        return fs.exists(p) and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+    def read(self) -> DataFrame | None:
+        if not self.exists():
+            return None
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            # Created by an empty first batch: no data files, no schema yet.
+            return None
+
+    def mark(self):
+        """Latest partition value (the high-water mark); None when absent or empty."""
+        target = self.read()
+        return None if target is None else target.agg(F.max(self.partition_col)).first()[0]
+
+    def _in(self, values: list) -> Column:
+        col = F.col(self.partition_col)
+        present = [v for v in values if v is not None]
+        cond = col.isin(present) if present else F.lit(False)
+        return cond | col.isNull() if None in values else cond
+
+    def merge(self, batch: DataFrame, order: Sequence[Column] | None = None) -> list:
+        """Merge ``batch`` (one row per key) into the table.
+
+        Without ``order`` the batch row replaces the stored row (upsert); with
+        it, the better row under ``order`` survives.  Returns the touched
+        partition values.
+        """
+        target = self.read()
+        if target is None:
+            batch.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
+            return [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+        holding = target.select(*self.keys, self.partition_col).join(
+            keys, [target[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys], "left_semi"
+        )
+        touched_df = holding.select(self.partition_col).unionByName(batch.select(self.partition_col)).distinct()
+        touched = [r[0] for r in touched_df.collect()]
+        stored = target.where(self._in(touched)).withColumn(BATCH_FLAG, F.lit(False))
+        incoming = batch.select(*target.columns).withColumn(BATCH_FLAG, F.lit(True))
+        ranking = [F.col(BATCH_FLAG).desc()] if order is None else list(order)
+        merged = latest_per_key(stored.unionByName(incoming), self.keys, ranking).drop(BATCH_FLAG)
+        stage = new_work_dir(self.spark, "merge-stage")
+        merged.write.partitionBy(self.partition_col).parquet(stage)
+        fs, stage_path = _fs(self.spark, stage)
+        prefix = f"{self.partition_col}="
+        written = {st.getPath().getName()[len(prefix):] for st in fs.listStatus(stage_path) if st.getPath().getName().startswith(prefix)}
+        if written:
+            staged = self.spark.read.parquet(stage).select(*target.columns)
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition_col)
+                .parquet(self.path)
+            )
+        for value in touched:
+            if ("__HIVE_DEFAULT_PARTITION__" if value is None else str(value)) not in written:
+                empty = target.limit(0).drop(self.partition_col)
+                name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+                empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition_col}={name}")
+        fs.delete(stage_path, True)
+        return touched
+
+    def rows_holding(self, batch: DataFrame) -> DataFrame | None:
+        """Stored rows whose key appears in ``batch`` (the versions a merge would replace)."""
+        target = self.read()
+        if target is None:
+            return None
+        keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+        return target.join(keys, [target[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys], "left_semi")

@@ -24,7 +24,8 @@ from depotflow.plans.intermediate import (
 )
 from depotflow.session import new_work_dir
 from depotflow.sources.tables import table_path
-from depotflow.streaming.keyed import VersionedTable, keep_latest_by_key
+from depotflow.sources.versioned import VersionedTable
+from depotflow.streaming.keyed import keep_latest_by_key
 
 
 def _schema(spark: SparkSession, path: str):
@@ -53,14 +54,14 @@ def finish_stream_shipments(table: DataFrame) -> DataFrame:
     return table.select(*SHIPMENT_COLUMNS, "_transformed_at", F.col("file_date").alias("_file_date"))
 
 
-def run_sales_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None, on_merged=None) -> VersionedTable:
+def run_sales_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None, on_merged=None):
     return keep_latest_by_key(
         spark, source, _schema(spark, source), clean_sales_batch, ["transaction_id"], fact_order,
         f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, on_merged,
     )
 
 
-def run_shipments_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> VersionedTable:
+def run_shipments_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None):
     return keep_latest_by_key(
         spark, source, _schema(spark, source), clean_shipments_batch, ["shipment_id"], fact_order,
         f"{work}/table", f"{work}/checkpoint", max_files_per_trigger,
@@ -98,15 +99,15 @@ def alert_set(latest: DataFrame) -> DataFrame:
     return out.select("warehouse_id", "product_id", "snapshot_date", "reorder_threshold")
 
 
-def run_stockout_alerts(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> VersionedTable:
+def run_stockout_alerts(spark: SparkSession, source: str, work: str, max_files_per_trigger=None):
     changes = f"{work}/changes"
 
-    def record_changes(batch_rows, previous, merged, batch_id):
+    def record_changes(batch_rows, replaced, table, batch_id):
         """Alerts raised or cleared by this micro-batch, appended as a change log."""
         touched = batch_rows.select(*PAIR).distinct()
-        before = (alert_set(previous) if previous is not None else merged.limit(0).transform(alert_set))
-        before = before.join(touched, [before[c].eqNullSafe(touched[c]) for c in PAIR], "left_semi").select(*PAIR)
-        after = alert_set(merged).join(touched, [merged[c].eqNullSafe(touched[c]) for c in PAIR], "left_semi").select(*PAIR)
+        current = table.read()
+        after = _semi(alert_set(current), touched, PAIR).select(*PAIR)
+        before = alert_set(replaced).select(*PAIR) if replaced is not None else after.limit(0)
         raised = after.exceptAll(before).withColumn("change", F.lit("raised"))
         cleared = before.exceptAll(after).withColumn("change", F.lit("cleared"))
         log = raised.unionByName(cleared).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -114,7 +115,7 @@ def run_stockout_alerts(spark: SparkSession, source: str, work: str, max_files_p
 
     return keep_latest_by_key(
         spark, source, _schema(spark, source), latest_snapshot_batch, PAIR, snapshot_order,
-        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, record_changes,
+        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, record_changes, partition_col="snapshot_date",
     )
 
 
@@ -141,40 +142,47 @@ def hour_of(col: str = "transaction_at"):
     return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
 
 
-def _hour_groups(df: DataFrame) -> DataFrame:
-    return df.select("store_id", hour_of().alias("hour_start"))
-
-
 def _semi(df: DataFrame, groups: DataFrame, keys) -> DataFrame:
     g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys])
     return df.join(g, [df[k].eqNullSafe(g[f"_g_{k}"]) for k in keys], "left_semi")
 
 
-def _anti(df: DataFrame, groups: DataFrame, keys) -> DataFrame:
-    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys])
-    return df.join(g, [df[k].eqNullSafe(g[f"_g_{k}"]) for k in keys], "left_anti")
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.select(
+        "store_id", hour_of().alias("hour_start"),
+        F.lit(sign).cast("long").alias("transactions"),
+        (F.col("quantity_sold") * sign).cast("long").alias("units"),
+        (F.col("net_sale_amount") * sign).cast("decimal(25,2)").alias("net_revenue"),
+    )
+
+
+VERSION_COLUMNS = ["transaction_id", "file_date", "_ingested_at", "_line"]
 
 
 def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> VersionedTable:
     """Keep clean sales and their hourly totals per store current from a sales stream.
 
-    Each micro-batch recomputes only the (store, hour) groups it touches: the
-    hours of the batch's records and the hours their replaced versions held.
-    Groups left empty by a correction disappear.
+    The totals move by deltas: a batch row that became the stored version
+    adds its amounts to its hour, and the version it replaced subtracts its
+    amounts from its own hour.  Hours left without transactions disappear.
+    The sales table is never rescanned in full for the totals.
     """
     hourly = VersionedTable(spark, f"{work}/hourly")
 
-    def update_hours(batch_rows, previous, merged, batch_id):
-        touched = _hour_groups(batch_rows)
-        if previous is not None:
-            replaced = _semi(previous, batch_rows.select("transaction_id"), ["transaction_id"])
-            touched = touched.unionByName(_hour_groups(replaced))
-        touched = touched.distinct()
-        affected_rows = _semi(merged.withColumn("hour_start", hour_of()), touched, HOUR_KEYS)
-        recomputed = hourly_of(affected_rows)
+    def update_hours(batch_rows, replaced, table, batch_id):
+        stored = table.read().select(*VERSION_COLUMNS)
+        winners = _semi(batch_rows, stored, VERSION_COLUMNS)
+        delta = _contributions(winners, 1)
+        if replaced is not None:
+            delta = delta.unionByName(_contributions(_semi(replaced, winners.select("transaction_id"), ["transaction_id"]), -1))
         before = hourly.read(before=batch_id)
-        result = recomputed if before is None else _anti(before, touched, HOUR_KEYS).unionByName(recomputed)
-        hourly.write(result, batch_id)
+        rows = delta if before is None else before.unionByName(delta)
+        totals = rows.groupBy(*HOUR_KEYS).agg(
+            F.sum("transactions").cast("long").alias("transactions"),
+            F.sum("units").cast("long").alias("units"),
+            F.sum("net_revenue").cast("decimal(25,2)").alias("net_revenue"),
+        )
+        hourly.write(totals.where(F.col("transactions") > 0), batch_id)
 
     run_sales_stream(spark, source, work, max_files_per_trigger, on_merged=update_hours)
     return hourly

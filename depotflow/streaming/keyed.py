@@ -8,10 +8,10 @@ record's own version columns (file date, load time, line).  Because the merge
 keeps the maximum under a total order, the final table does not depend on how
 the input was split or ordered.
 
-Each micro-batch writes a new version folder named after its batch id.  A
-batch re-run after a failure reads the same previous version and rewrites its
-own folder, so replays are idempotent; readers take the newest committed
-version (one holding Spark's _SUCCESS marker).
+The table is partitioned by file date (or snapshot date), and a micro-batch
+rewrites only the partitions it touches: its own dates and the dates holding
+older versions of its keys.  A batch re-run after a failure merges again and
+converges to the same table.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from depotflow.operators.dedup import latest_per_key
-from depotflow.sources.versioned import VersionedTable, stream_source_path
+from depotflow.sources.partitioned import PartitionedTable
+from depotflow.sources.versioned import stream_source_path
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -29,6 +30,13 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return latest_per_key(rows, keys, order)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
 def keep_latest_by_key(
     spark: SparkSession,
     source_path: str,
@@ -39,16 +47,20 @@ def keep_latest_by_key(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    on_merged: Callable[[DataFrame, DataFrame | None, DataFrame, int], None] | None = None,
-) -> VersionedTable:
+    on_merged: Callable[[DataFrame, DataFrame | None, PartitionedTable, int], None] | None = None,
+    partition_col: str = "file_date",
+) -> PartitionedTable:
     """Run the stream until all available input is processed and return the table.
 
-    ``prepare`` turns raw batch records into rows holding the key and the
-    ranking columns; ``order`` ranks the rows of one key, best first.
-    ``on_merged(batch_rows, previous, merged, batch_id)`` lets a caller
-    maintain a derived table from the same micro-batch.
+    ``prepare`` turns raw batch records into rows holding the key, the
+    ranking columns and ``partition_col``; ``order`` ranks the rows of one
+    key, best first.  ``on_merged(batch_rows, replaced, table, batch_id)``
+    lets a caller keep a derived table current; ``replaced`` holds the stored
+    versions of the batch's keys as they were before the merge.  It is saved
+    per batch before the merge, so a batch replayed after a failure sees the
+    same rows.
     """
-    table = VersionedTable(spark, table_root)
+    table = PartitionedTable(spark, table_root, partition_col, keys)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,11 +68,17 @@ def keep_latest_by_key(
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         rows = prepare(batch_df)
-        previous = table.read(before=batch_id)
-        merged = merge_latest(previous, rows, keys, order())
-        table.write(merged, batch_id)
+        replaced = None
+        if on_merged is not None:
+            before = f"{table_root}-before/batch={batch_id}"
+            if not _committed(spark, before):
+                holding = table.rows_holding(rows)
+                if holding is not None:
+                    holding.write.mode("overwrite").parquet(before)
+            replaced = spark.read.parquet(before) if _committed(spark, before) else None
+        table.merge(rows, order())
         if on_merged is not None:
-            on_merged(rows, previous, table.read(), batch_id)
+            on_merged(rows, replaced, table, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)
