@@ -190,3 +190,44 @@ SELECT carrier, week_start, shipments, late_rate, avg_delay_days,
             THEN late_rate - lag(late_rate) OVER (PARTITION BY carrier ORDER BY week_start NULLS LAST) END AS late_rate_change
 FROM weekly
 """)
+
+
+def lane_delivery_performance_of(shipments: DataFrame, warehouses: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per lane (warehouse to the region of the receiving store): shipments,
+    late rate, average delay and units shipped.
+
+    Shipments are summed per warehouse and store first, so the store
+    dimension meets one row per warehouse-store pair; unknown stores form the
+    NULL region.  Warehouses without a clean row keep their id with NULL city.
+    """
+    per_pair = shipments.groupBy("warehouse_id", "store_id").agg(
+        *status_counts(), F.sum("quantity_shipped").alias("units")
+    )
+    st = stores.select(F.col("store_id").alias("_sid"), "region")
+    located = per_pair.join(st, per_pair["store_id"] == st["_sid"], "left")
+    lanes = located.groupBy("warehouse_id", "region").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("shipments", "late_shipments", "on_time_shipments", "in_transit",
+                                                     "delay_sum", "delay_n", "units")]
+    )
+    wh = warehouses.select(F.col("warehouse_id").alias("_wid"), F.col("city").alias("warehouse_city"))
+    named = lanes.join(wh, lanes["warehouse_id"] == wh["_wid"], "left")
+    return named.select(
+        "warehouse_id", "warehouse_city", F.col("region").alias("store_region"), "shipments",
+        "late_shipments", "on_time_shipments", "in_transit", *rates(), F.col("units").alias("units_shipped"),
+    )
+
+
+def lane_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery performance per lane: warehouse to store region."""
+    c = Clean(spark, root)
+    return lane_delivery_performance_of(c.shipments, c.warehouses, c.stores)
+
+
+LANE_DELIVERY_PERFORMANCE_SQL = with_clean_tables(f"""
+SELECT s.warehouse_id, w.city AS warehouse_city, st.region AS store_region, {_STATUS_MEASURES},
+       CAST(sum(s.quantity_shipped) AS BIGINT) AS units_shipped
+FROM int_shipments s
+LEFT JOIN int_stores_details st ON s.store_id = st.store_id
+LEFT JOIN int_warehouses w ON s.warehouse_id = w.warehouse_id
+GROUP BY s.warehouse_id, w.city, st.region
+""")

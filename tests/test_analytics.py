@@ -130,8 +130,9 @@ def test_demand_forecast_covers_next_week(spark, sf001):
 
 
 @pytest.mark.parametrize("job,sql", [(D.carrier_weekly_trend, D.CARRIER_WEEKLY_TREND_SQL),
-                                     (S.product_price_changes, S.PRODUCT_PRICE_CHANGES_SQL)],
-                         ids=["carrier_weekly_trend", "product_price_changes"])
+                                     (S.product_price_changes, S.PRODUCT_PRICE_CHANGES_SQL),
+                                     (D.lane_delivery_performance, D.LANE_DELIVERY_PERFORMANCE_SQL)],
+                         ids=["carrier_weekly_trend", "product_price_changes", "lane_delivery_performance"])
 def test_added_queries_match_reference(spark, sf001, odd, job, sql):
     for root in (sf001, odd):
         assert_same(job(spark, root), duck(root), sql)
