@@ -23,13 +23,14 @@ output is replaced rather than appended, the replay changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotflow import contracts as C
 from depotflow.functions.columns import file_date
 from depotflow.operators.dedup import latest_per_key
+from depotflow.plans.quality import identical_row_copies
 from depotflow.sources import landing
 from depotflow.sources.files import read_landing
 
@@ -107,8 +108,7 @@ def duplicate_report(typed: DataFrame, contract: C.Contract, within: list[str])
     """What the duplicate rule removes or flags in each file: copies of identical
     records after the first, or every record of a repeated key."""
     if contract.duplicate_rule == "identical_rows":
-        w = Window.partitionBy(*within, *contract.names).orderBy("_line")
-        found = typed.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") > 1)
+        found = identical_row_copies(typed, contract, within)
         kind = "identical_row"
     else:
         key = contract.key[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow import contracts as C
@@ -163,10 +163,18 @@ def nanos_to_times(df: DataFrame) -> DataFrame:
 DELIVERY = ["_file", "_ingested_at"]
 
 
-def identical_row_copies(df: DataFrame, contract: C.Contract) -> DataFrame:
-    """Within a delivery, rows equal in every contract column except the lowest line."""
-    window = Window.partitionBy(*DELIVERY, *contract.names).orderBy("_line")
-    return df.withColumn("_copy_no", F.row_number().over(window)).where(F.col("_copy_no") > 1).drop("_copy_no")
+def identical_row_copies(df: DataFrame, contract: C.Contract, within: list[str] = DELIVERY) -> DataFrame:
+    """Within a delivery, rows equal in every contract column except the lowest line.
+
+    The first line of each group of copies is found by a grouping (combined
+    map-side), then joined back NULL-safe; a large group of copies is a hot
+    join key that adaptive execution splits, never a single window partition.
+    """
+    group = [*within, *contract.names]
+    first = df.groupBy(*group).agg(F.min("_line").alias("_first"))
+    f = first.select(*[F.col(c).alias(f"_g_{c}") for c in group], "_first")
+    cond = [df[c].eqNullSafe(f[f"_g_{c}"]) for c in group]
+    return df.join(f, cond, "inner").where(F.col("_line") > F.col("_first")).select(*df.columns)
 
 
 def repeated_key_rows(df: DataFrame, contract: C.Contract) -> DataFrame:
