@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -14,7 +15,10 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     them alone.  A round-robin repartition spreads that work.  On a wide scan
     (the normal case at scale) nothing is added.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (PySparkException, AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df

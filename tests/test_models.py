@@ -1,6 +1,7 @@
 """Full builds of the clean tables and marts against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.plans import intermediate as I
 from depotflow.plans import marts as M
@@ -53,8 +54,23 @@ def test_clean_tables_have_one_row_per_key(spark, odd):
 
 
 def test_demand_totals_equal_clean_sales_totals(spark, sf001):
-    from pyspark.sql import functions as F
-
     sales = I.int_stores_sales(spark, sf001).agg(F.sum("quantity_sold"), F.sum("net_sale_amount")).first()
     mart = M.mart_regional_products_demand(spark, sf001).agg(F.sum("total_qty_sold"), F.sum("total_net_revenue")).first()
     assert tuple(sales) == tuple(mart)
+
+
+def test_repartitioning_the_input_changes_nothing(spark, odd):
+    from depotflow.plans import staging
+
+    from conftest import rows_of_spark
+
+    raw = spark.read.parquet(f"{odd}/stores_sales.parquet")
+    shuffled = raw.repartition(7, "_line").sortWithinPartitions(F.rand(seed=3))
+    a = I.clean_stores_sales(staging.stg_stores_sales(raw))
+    b = I.clean_stores_sales(staging.stg_stores_sales(shuffled))
+    assert rows_of_spark(a, ("_transformed_at",)) == rows_of_spark(b, ("_transformed_at",))
+
+
+def test_row_marts_keep_their_fact_row_count(spark, odd):
+    assert M.mart_products_stockout(spark, odd).count() == I.int_inventory(spark, odd).count()
+    assert M.mart_suppliers_performance(spark, odd).count() == I.int_shipments(spark, odd).count()
