@@ -24,7 +24,7 @@ from depotflow.plans.intermediate import (
 )
 from depotflow.session import new_work_dir
 from depotflow.sources.tables import table_path
-from depotflow.sources.versioned import VersionedTable
+from depotflow.sources.partitioned import PartitionedTable
 from depotflow.streaming.keyed import keep_latest_by_key
 
 
@@ -159,15 +159,28 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 VERSION_COLUMNS = ["transaction_id", "file_date", "_ingested_at", "_line"]
 
 
-def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> VersionedTable:
+HOURLY_KEYS = ["store_id", "hour_start"]
+
+
+def hourly_totals(table: PartitionedTable) -> DataFrame | None:
+    """Store-hours with at least one transaction (emptied hours are kept as zero rows)."""
+    stored = table.read()
+    if stored is None:
+        return None
+    return stored.where(F.col("transactions") > 0).select(*HOUR_KEYS, "transactions", "units", "net_revenue")
+
+
+def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> PartitionedTable:
     """Keep clean sales and their hourly totals per store current from a sales stream.
 
     The totals move by deltas: a batch row that became the stored version
     adds its amounts to its hour, and the version it replaced subtracts its
-    amounts from its own hour.  Hours left without transactions disappear.
-    The sales table is never rescanned in full for the totals.
+    amounts from its own hour.  Only the hours a batch moves are rewritten
+    (the totals are partitioned by day).  Each hour records the last batch
+    applied to it, so a batch replayed after a failure adds nothing twice;
+    an hour left without transactions stays as a zero row, which readers skip.
     """
-    hourly = VersionedTable(spark, f"{work}/hourly")
+    hourly = PartitionedTable(spark, f"{work}/hourly", "hour_date", HOURLY_KEYS)
 
     def update_hours(batch_rows, replaced, table, batch_id):
         stored = table.read().select(*VERSION_COLUMNS)
@@ -175,21 +188,34 @@ def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per
         delta = _contributions(winners, 1)
         if replaced is not None:
             delta = delta.unionByName(_contributions(_semi(replaced, winners.select("transaction_id"), ["transaction_id"]), -1))
-        before = hourly.read(before=batch_id)
-        rows = delta if before is None else before.unionByName(delta)
-        totals = rows.groupBy(*HOUR_KEYS).agg(
+        delta = delta.groupBy(*HOUR_KEYS).agg(
+            F.sum("transactions").alias("transactions"), F.sum("units").alias("units"),
+            F.sum("net_revenue").alias("net_revenue"),
+        ).withColumn("_batch", F.lit(batch_id).cast("long"))
+        current = hourly.read()
+        if current is not None:
+            old = _semi(current, delta, HOUR_KEYS).select(*HOUR_KEYS, "transactions", "units", "net_revenue", "_batch")
+            applied = old.where(F.col("_batch") >= batch_id)
+            delta = _anti_keys(delta, applied, HOUR_KEYS).unionByName(old)
+        totals = delta.groupBy(*HOUR_KEYS).agg(
             F.sum("transactions").cast("long").alias("transactions"),
             F.sum("units").cast("long").alias("units"),
             F.sum("net_revenue").cast("decimal(25,2)").alias("net_revenue"),
+            F.max("_batch").alias("_batch"),
         )
-        hourly.write(totals.where(F.col("transactions") > 0), batch_id)
+        hourly.merge(totals.withColumn("hour_date", F.to_date("hour_start")))
 
     run_sales_stream(spark, source, work, max_files_per_trigger, on_merged=update_hours)
     return hourly
 
 
+def _anti_keys(df: DataFrame, groups: DataFrame, keys) -> DataFrame:
+    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys])
+    return df.join(g, [df[k].eqNullSafe(g[f"_g_{k}"]) for k in keys], "left_anti")
+
+
 def stream_hourly_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Hourly sales per store from the sales stream; a correction moves its
     amounts to its own hour and never counts twice."""
     hourly = run_hourly_stream(spark, table_path(root, "stores_sales"), new_work_dir(spark, "stream-hourly"))
-    return hourly.read()
+    return hourly_totals(hourly)

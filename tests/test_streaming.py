@@ -71,4 +71,4 @@ def test_hourly_store_sales_with_corrections_across_batches(spark, odd):
     J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
     second.repartition(3).write.parquet(f"{work}/src/chunk-1")
     hourly = J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
-    _same(hourly.read(), J.hourly_of(I.int_stores_sales(spark, odd)))
+    _same(J.hourly_totals(hourly), J.hourly_of(I.int_stores_sales(spark, odd)))
