@@ -23,6 +23,7 @@ from depotflow.functions.columns import (
     normalize_id,
     surrogate_key,
     to_money,
+    to_quantity,
 )
 from depotflow.functions.status import delivery_status, price_segment, stock_status
 from depotflow.operators.dedup import latest_per_key
@@ -142,7 +143,7 @@ def shipment_values(rows: DataFrame) -> DataFrame:
         normalize_id("warehouse_id").alias("warehouse_id"),
         normalize_id("store_id").alias("store_id"),
         normalize_id("product_id").alias("product_id"),
-        F.col("quantity_shipped").cast("long").alias("quantity_shipped"),
+        to_quantity("quantity_shipped").alias("quantity_shipped"),
         clean_text("carrier").alias("carrier"),
         F.col("shipment_date"),
         expected.alias("expected_delivery_date"),
@@ -185,7 +186,7 @@ def sale_values(rows: DataFrame) -> DataFrame:
         "transaction_id",
         normalize_id("store_id").alias("store_id"),
         normalize_id("product_id").alias("product_id"),
-        F.col("quantity_sold").cast("long").alias("quantity_sold"),
+        to_quantity("quantity_sold").alias("quantity_sold"),
         to_money("unit_price", 12).alias("unit_price"),
         default_discount("discount_pct").alias("discount_pct"),
         to_money("sale_amount", 15).alias("gross_sale_amount"),

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depotflow import contracts as C
-
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -126,7 +124,3 @@ def record_in_ledger(picked: DataFrame, path: str) -> None:
     in between makes the next run process those files again (the data writes
     replace their own output, so the replay is harmless)."""
     picked.select("path", "fingerprint", F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(path)
-
-
-ENTITY_PREFIX = {entity: prefix for prefix, entity in PREFIXES}
-CONTRACT_OF = {c.name: c for c in C.ALL}

@@ -20,16 +20,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from depotflow.operators.dedup import latest_per_key
 from depotflow.sources.partitioned import PartitionedTable
 from depotflow.sources.versioned import stream_source_path
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, keys, order)
-
-
 def _committed(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
