@@ -38,21 +38,24 @@ def orphan_values(child: DataFrame, col: str, parent: DataFrame) -> DataFrame:
     return values.join(parent_keys, col, "left_anti")
 
 
+def key_checks(df: DataFrame, table: str, key: str) -> DataFrame:
+    """The unique and not-null checks of one key from a single grouping: the
+    non-NULL groups holding more than one row, and the size of the NULL group."""
+    counts = df.groupBy(key).count()
+    totals = counts.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("count"))), F.lit(0)).cast("long").alias("not_null"),
+    )
+    return totals.select(F.explode(F.array(
+        F.struct(F.lit(f"unique_{table}_{key}").alias("check_name"), F.col("unique").alias("failures")),
+        F.struct(F.lit(f"not_null_{table}_{key}").alias("check_name"), F.col("not_null").alias("failures")),
+    )).alias("c")).select("c.check_name", "c.failures")
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The twenty declared checks and the failure count of each."""
     raw = RawTables(spark, root)
-    checks = []
-    for contract in C.KEYED:
-        key = contract.key[0]
-        df = raw.get(contract.name)
-        checks.append(
-            repeated_values(df, key).agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(f"unique_{contract.name}_{key}").alias("check_name"), "failures")
-        )
-        checks.append(
-            df.where(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(f"not_null_{contract.name}_{key}").alias("check_name"), "failures")
-        )
+    checks = [key_checks(raw.get(c.name), c.name, c.key[0]) for c in C.KEYED]
     for child, col, parent in C.RELATIONSHIPS:
         orphans = orphan_values(raw.get(child), col, raw.get(parent))
         checks.append(
