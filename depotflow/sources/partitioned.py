@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,16 @@ class PartitionedTable:
         target = self.read()
         if target is None:
             batch.write.mode("overwrite").partitionBy(self.partition_col).parquet(self.path)
-            return [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+            return self.partition_names(self.path)
+        # The batch is used twice (to find touched partitions, then to write
+        # them); it holds one run's rows, so keeping it for the merge is cheap.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge_into(target, batch, order)
+        finally:
+            batch.unpersist()
+
+    def _merge_into(self, target: DataFrame, batch: DataFrame, order: Sequence[Column] | None) -> list:
         keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
         holding = target.select(*self.keys, self.partition_col).join(
             keys, [target[k].eqNullSafe(keys[f"_k_{k}"]) for k in self.keys], "left_semi"
@@ -91,8 +101,7 @@ class PartitionedTable:
         stage = new_work_dir(self.spark, "merge-stage")
         merged.write.partitionBy(self.partition_col).parquet(stage)
         fs, stage_path = _fs(self.spark, stage)
-        prefix = f"{self.partition_col}="
-        written = {st.getPath().getName()[len(prefix):] for st in fs.listStatus(stage_path) if st.getPath().getName().startswith(prefix)}
+        written = set(self.partition_names(stage))
         if written:
             staged = self.spark.read.parquet(stage).select(*target.columns)
             (
@@ -109,6 +118,12 @@ class PartitionedTable:
         fs.delete(stage_path, True)
         return touched
 
+    def partition_names(self, folder: str) -> list[str]:
+        """Partition values present under ``folder``, as written in folder names."""
+        fs, p = _fs(self.spark, folder)
+        prefix = f"{self.partition_col}="
+        return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix))
+
     def rows_holding(self, batch: DataFrame) -> DataFrame | None:
         """Stored rows whose key appears in ``batch`` (the versions a merge would replace)."""
         target = self.read()
