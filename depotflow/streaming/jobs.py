@@ -170,6 +170,38 @@ def hourly_totals(table: PartitionedTable) -> DataFrame | None:
     return stored.where(F.col("transactions") > 0).select(*HOUR_KEYS, "transactions", "units", "net_revenue")
 
 
+def apply_hourly_batch(hourly: PartitionedTable, batch_rows: DataFrame, replaced: DataFrame | None,
+                       sales: PartitionedTable, batch_id: int) -> None:
+    """Move the hourly totals by one micro-batch of clean sales.
+
+    ``batch_rows`` are the batch's cleaned rows, ``replaced`` the stored
+    versions of their keys before the batch was merged into ``sales``.
+    Hours already stamped with this batch id (or a later one) are left as
+    they are, so applying a batch twice changes nothing.
+    """
+    stored = sales.read().select(*VERSION_COLUMNS)
+    winners = _semi(batch_rows, stored, VERSION_COLUMNS)
+    delta = _contributions(winners, 1)
+    if replaced is not None:
+        delta = delta.unionByName(_contributions(_semi(replaced, winners.select("transaction_id"), ["transaction_id"]), -1))
+    delta = delta.groupBy(*HOUR_KEYS).agg(
+        F.sum("transactions").alias("transactions"), F.sum("units").alias("units"),
+        F.sum("net_revenue").alias("net_revenue"),
+    ).withColumn("_batch", F.lit(batch_id).cast("long"))
+    current = hourly.read()
+    if current is not None:
+        old = _semi(current, delta, HOUR_KEYS).select(*HOUR_KEYS, "transactions", "units", "net_revenue", "_batch")
+        applied = old.where(F.col("_batch") >= batch_id)
+        delta = _anti_keys(delta, applied, HOUR_KEYS).unionByName(old)
+    totals = delta.groupBy(*HOUR_KEYS).agg(
+        F.sum("transactions").cast("long").alias("transactions"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("net_revenue").cast("decimal(25,2)").alias("net_revenue"),
+        F.max("_batch").alias("_batch"),
+    )
+    hourly.merge(totals.withColumn("hour_date", F.to_date("hour_start")))
+
+
 def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> PartitionedTable:
     """Keep clean sales and their hourly totals per store current from a sales stream.
 
@@ -183,27 +215,7 @@ def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per
     hourly = PartitionedTable(spark, f"{work}/hourly", "hour_date", HOURLY_KEYS)
 
     def update_hours(batch_rows, replaced, table, batch_id):
-        stored = table.read().select(*VERSION_COLUMNS)
-        winners = _semi(batch_rows, stored, VERSION_COLUMNS)
-        delta = _contributions(winners, 1)
-        if replaced is not None:
-            delta = delta.unionByName(_contributions(_semi(replaced, winners.select("transaction_id"), ["transaction_id"]), -1))
-        delta = delta.groupBy(*HOUR_KEYS).agg(
-            F.sum("transactions").alias("transactions"), F.sum("units").alias("units"),
-            F.sum("net_revenue").alias("net_revenue"),
-        ).withColumn("_batch", F.lit(batch_id).cast("long"))
-        current = hourly.read()
-        if current is not None:
-            old = _semi(current, delta, HOUR_KEYS).select(*HOUR_KEYS, "transactions", "units", "net_revenue", "_batch")
-            applied = old.where(F.col("_batch") >= batch_id)
-            delta = _anti_keys(delta, applied, HOUR_KEYS).unionByName(old)
-        totals = delta.groupBy(*HOUR_KEYS).agg(
-            F.sum("transactions").cast("long").alias("transactions"),
-            F.sum("units").cast("long").alias("units"),
-            F.sum("net_revenue").cast("decimal(25,2)").alias("net_revenue"),
-            F.max("_batch").alias("_batch"),
-        )
-        hourly.merge(totals.withColumn("hour_date", F.to_date("hour_start")))
+        apply_hourly_batch(hourly, batch_rows, replaced, table, batch_id)
 
     run_sales_stream(spark, source, work, max_files_per_trigger, on_merged=update_hours)
     return hourly

@@ -72,3 +72,19 @@ def test_hourly_store_sales_with_corrections_across_batches(spark, odd):
     second.repartition(3).write.parquet(f"{work}/src/chunk-1")
     hourly = J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
     _same(J.hourly_totals(hourly), J.hourly_of(I.int_stores_sales(spark, odd)))
+
+
+def test_hourly_batch_applied_twice_counts_once(spark, sf0001):
+    from depotflow.sources.partitioned import PartitionedTable
+
+    work = tempfile.mkdtemp(prefix="hourly-twice-")
+    raw = spark.read.parquet(f"{sf0001}/stores_sales.parquet")
+    rows = J.clean_sales_batch(raw)
+    sales = PartitionedTable(spark, f"{work}/sales", "file_date", ["transaction_id"])
+    sales.merge(rows, J.fact_order())
+    hourly = PartitionedTable(spark, f"{work}/hourly", "hour_date", J.HOURLY_KEYS)
+    J.apply_hourly_batch(hourly, rows, None, sales, 0)
+    once = rows_of_spark(J.hourly_totals(hourly))
+    J.apply_hourly_batch(hourly, rows, None, sales, 0)
+    assert rows_of_spark(J.hourly_totals(hourly)) == once
+    assert once == rows_of_spark(J.hourly_of(I.int_stores_sales(spark, sf0001)))
