@@ -50,3 +50,21 @@ def test_mark_filter_reaches_the_scan(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/inventory.parquet")
     plan = _plan(incremental.after_mark(raw, "snapshot_date", dt.date(2026, 3, 10)).select("warehouse_id"))
     assert "PushedFilters: [IsNotNull(snapshot_date), GreaterThan(snapshot_date" in plan
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, sf0001):
+    """The newest-version window keeps one row per key inside each map
+    partition before shuffling, so a hot key cannot flood one task.  In the
+    printed tree, operators that run earlier appear further down."""
+    plan = _plan(intermediate.int_stores_sales(spark, sf0001))
+    exchange = plan.index("Exchange hashpartitioning(transaction_id")
+    assert plan.index("row_number(), 1, Partial") > exchange
+    assert plan.index("row_number(), 1, Final") < exchange
+
+
+def test_demand_mart_aggregates_before_joining(spark, sf0001):
+    df = marts.mart_regional_products_demand(spark, sf0001)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    first_join = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin"), text.find("ShuffledHashJoin")) if i >= 0)
+    below_join = text[first_join:]
+    assert "HashAggregate(keys=[store_id" in below_join
