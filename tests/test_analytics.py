@@ -53,9 +53,11 @@ def test_matches_reference(spark, sf001, odd, job, sql):
         assert_same(job(spark, root), duck(root), sql)
 
 
-def test_approx_unique_products_per_warehouse(spark, odd):
-    exact = marts.mart_warehouse_performance(spark, odd).alias("x")
-    est = S.approx_unique_products_per_warehouse(spark, odd).alias("e")
+@pytest.mark.parametrize("which", ["odd", "sf0001"])
+def test_approx_unique_products_per_warehouse(spark, odd, sf0001, which):
+    root = {"odd": odd, "sf0001": sf0001}[which]
+    exact = marts.mart_warehouse_performance(spark, root).alias("x")
+    est = S.approx_unique_products_per_warehouse(spark, root).alias("e")
     keys = [F.col("x.warehouse_id").eqNullSafe(F.col("e.warehouse_id")), F.col("x.snapshot_date").eqNullSafe(F.col("e.snapshot_date"))]
     rows = exact.join(est, keys, "full").select("x.unique_products_stored", "e.est_unique_products",
                                                 "x.total_units_on_hand", F.col("e.total_units_on_hand").alias("t")).collect()
