@@ -95,15 +95,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches
 
 def without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
     """``docs`` with the lines at ``places`` taken out of text, and the counts n_lines and n_dropped."""
-    row = docs.select(F.col("doc_id").alias("doc_id"), F.struct("*").alias("row")).join(drops, "doc_id", "left")
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    lines = F.split(text, "\n")
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    cut = F.array_join(F.transform(F.array_except(places, "places"), lambda i: F.get(lines, i)), "\n")
+    row = docs.select("doc_id", F.struct("*").alias("row"), F.split(text_of(), "\n").alias("lines")).join(drops, "doc_id", "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("places", F.expr("array()")))
     return row.select(
         *[F.col("row")[c].alias(c) for c in docs.columns if c != "text"],
-        F.when(F.col("places").isNull(), text).otherwise(cut).alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
