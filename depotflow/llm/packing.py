@@ -86,11 +86,19 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
+        """Encode the words not known yet; full stops and commas behind one are tokens of their own."""
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        new = {}
+        for word in words:
+            if word not in self.known:
+                stem = word.rstrip(".,")
+                new[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+        parts = [part for part in dict.fromkeys(part for pair in new.values() for part in pair) if part not in self.known]
+        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for word, (stem, tail) in new.items():
+            self.known[word] = self.known[stem] + self.known[tail]
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with ``END_ID`` after them."""

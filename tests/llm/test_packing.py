@@ -48,7 +48,7 @@ def test_all_documents(spark):
 
 
 def test_odd_texts(spark):
-    texts = [None, "", " \n ", "A a", "<|endoftext|> <|ENDOFTEXT|>x", "it's IT'S", "É é É ΣΑΣ ß", "a b c\x1cd\x85e", "12 345,6",
+    texts = [None, "", " \n ", "A a", "<|endoftext|> <|ENDOFTEXT|>x", "it's IT'S", "É é É ΣΑΣ ß", "a b c\x1cd\x85e", "12 345,6", "a., b.. ,c. é, ². e\u0301., 5,. .,",
              "\U0001F600" * 3000, "longword" * 3000, "w " * 100000]
     check(documents_of(spark, list(enumerate(texts))))
     assert packing.pack_documents(documents_of(spark, []), FILE).count() == 0
