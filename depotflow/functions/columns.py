@@ -60,12 +60,12 @@ def default_discount(c: ColumnOrName) -> Column:
 def net_sale_amount(amount: ColumnOrName, discount: ColumnOrName) -> Column:
     """amount * (1 - discount) in decimal arithmetic, rounded once to cents.
 
-    The discount is the unrounded fraction (NULL counts as 0).  Operand sizes
-    are chosen so that Spark keeps 23 decimals of the product before the final
-    rounding, which makes it exact for money and discount values.
+    The discount is the unrounded fraction (NULL counts as 0).  Amounts of
+    up to 13 digits before the point and discounts of up to 17 decimals enter the
+    product whole.
     """
-    exact_amount = _col(amount).cast("decimal(26,16)")
-    exact_discount = F.coalesce(_col(discount), F.lit(0.0)).cast("decimal(12,9)")
+    exact_amount = _col(amount).cast("decimal(25,12)")
+    exact_discount = F.coalesce(_col(discount), F.lit(0.0)).cast("decimal(20,17)")
     return (exact_amount * (F.lit(1).cast("decimal(1,0)") - exact_discount)).cast("decimal(15,2)")
 
 

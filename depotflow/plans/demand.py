@@ -17,10 +17,8 @@ from depotflow.plans.intermediate import Clean, with_clean_tables
 from depotflow.plans.marts import REGIONAL_DEMAND_BODY
 
 TOP_PRODUCTS_PER_REGION = 5
-SKETCH_RSD = 0.01
-# Groups whose sketch estimate falls below this are recounted exactly, so
-# that every group with fewer than 100 distinct products is exact.
-EXACT_BELOW_ESTIMATE = 200
+# Base-2 logarithm of how many values a distinct-count sketch keeps.
+SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10000
 FORECAST_DAYS = 7
 
@@ -163,32 +161,17 @@ def weekly_category_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_products_sold_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Distinct products sold per region and day from a HyperLogLog++ sketch.
+    """Distinct products sold per region and day, from theta sketches.
 
-    Groups whose estimate is small are recounted exactly (a cheap pass over
-    few rows), so that small counts are returned exactly.
+    Each store and day is sketched first and the sketches are united per
+    region, so single sales never meet the store table.  A sketch is exact up
+    to its size of 2^14 products.
     """
-    located = with_store(sales.select("store_id", "transaction_date", "product_id"), stores, ("region",))
-    keys = ["region", "transaction_date"]
-    est = located.groupBy(*keys).agg(
-        F.approx_count_distinct("product_id", SKETCH_RSD).alias("est"), F.count(F.lit(1)).alias("sales")
-    )
-    small = est.where(F.col("est") < EXACT_BELOW_ESTIMATE).select(*[F.col(k).alias(f"_{k}") for k in keys])
-    cond = [located[k].eqNullSafe(small[f"_{k}"]) for k in keys]
-    exact = (
-        located.join(small, cond, "left_semi")
-        .where(F.col("product_id").isNotNull())
-        .select(*keys, "product_id").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    e, x = est.alias("e"), exact.alias("x")
-    joined = e.join(x, [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left")
-    return joined.select(
-        F.col("e.region").alias("region"),
-        F.col("e.transaction_date").alias("transaction_date"),
-        F.coalesce(F.col("x.exact"), F.col("e.est")).cast("long").alias("est_products"),
-        F.col("e.sales").cast("long").alias("sales"),
-    )
+    per_store = sales.groupBy("store_id", "transaction_date").agg(
+        F.theta_sketch_agg("product_id", SKETCH_SIZE).alias("products"), F.count(F.lit(1)).alias("sales"))
+    return with_store(per_store, stores, ("region",)).groupBy("region", "transaction_date").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("products", SKETCH_SIZE)).cast("long").alias("est_products"),
+        F.sum("sales").cast("long").alias("sales"))
 
 
 def approx_distinct_products_sold(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +237,11 @@ def demand_forecast_of(sales: DataFrame, products: DataFrame, stores: DataFrame,
     horizon = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, days))
     targets = daily.select("region", "category").distinct().select("region", "category", F.explode(horizon).alias("forecast_date"))
     t = targets.withColumn("weekday", F.dayofweek("forecast_date")).join(weekday_days, "weekday", "left")
-    joined = t.join(by_weekday, ["region", "category", "weekday"], "left").select(
-        "region", "category", "forecast_date",
-        (F.coalesce(F.col("units"), F.lit(0)) / F.col("history_days")).alias("forecast_units"),
+    t, w = t.alias("t"), by_weekday.alias("w")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("region", "category", "weekday")]
+    joined = t.join(w, same, "left").select(
+        "t.region", "t.category", "forecast_date",
+        (F.coalesce(F.col("w.units"), F.lit(0)) / F.col("history_days")).alias("forecast_units"),
         F.col("history_days").cast("long").alias("history_days"),
     )
     return joined.withColumnRenamed("category", "product_category")

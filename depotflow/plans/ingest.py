@@ -35,8 +35,6 @@ from depotflow.sources import landing
 from depotflow.sources.files import read_landing
 
 SOURCE_FILE = "_source_file"
-# At most this many offending file names are quoted in an error message.
-ERROR_SAMPLE = 20
 
 
 class IngestError(RuntimeError):
@@ -54,7 +52,7 @@ def drifted_files(headers: DataFrame, contract: C.Contract) -> DataFrame:
 
 
 def check_drift(headers: DataFrame, contract: C.Contract) -> None:
-    bad = [r[0] for r in drifted_files(headers, contract).select("_location").limit(ERROR_SAMPLE).collect()]
+    bad = [r[0] for r in drifted_files(headers, contract).select("_location").collect()]
     if bad:
         _fail(f"column drift in {contract.name} landing file", bad)
 
@@ -192,13 +190,13 @@ def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple],
     check_drift(headers, contract)
     typed = cast_records(records, contract)
     if strict:
-        bad = [r[0] for r in strict_violations(typed, contract, ["_location"]).select("_location").distinct().limit(ERROR_SAMPLE).collect()]
+        bad = [r[0] for r in strict_violations(typed, contract, ["_location"]).select("_location").distinct().collect()]
         if bad:
             _fail(f"strict ingest rules broken in {contract.name} landing file", bad)
     paths = spark.createDataFrame(files, "path string, _location string, _ingested_at timestamp")
-    rows = to_lake_rows(typed.join(F.broadcast(paths), "_location"), contract, strict)
+    rows = to_lake_rows(typed.join(paths, "_location"), contract, strict)
     write_lake(rows, lake_root, contract.name)
-    report = duplicate_report(typed, contract, ["_location"]).join(F.broadcast(paths.drop("_ingested_at")), "_location")
+    report = duplicate_report(typed, contract, ["_location"]).join(paths.drop("_ingested_at"), "_location")
     return report.select("entity", F.col("path").alias("_file"), "_line", "kind")
 
 
@@ -256,7 +254,7 @@ def schema_drift_check_of(spark: SparkSession, landing_root: str, contract: C.Co
         pairs = [(r.path, r.location) for r in files if r.entity == entity]
         headers, _ = read_landing(spark, [loc for _, loc in pairs], c)
         paths = spark.createDataFrame(pairs, "path string, _location string")
-        out.append(drifted_files(headers, c).join(F.broadcast(paths), "_location")
+        out.append(drifted_files(headers, c).join(paths, "_location")
                    .select(F.col("path").alias("_file"), "expected", "found"))
     if not out:
         return spark.createDataFrame([], "_file string, expected array<string>, found array<string>")
@@ -268,6 +266,6 @@ def schema_drift_check_of(spark: SparkSession, landing_root: str, contract: C.Co
 
 def reject_duplicates(typed: DataFrame, contract: C.Contract) -> None:
     """Strict mode: any duplicate inside a file fails it, naming the file."""
-    bad = [r[0] for r in duplicate_report(typed, contract, ["_location"]).select("_location").distinct().limit(ERROR_SAMPLE).collect()]
+    bad = [r[0] for r in duplicate_report(typed, contract, ["_location"]).select("_location").distinct().collect()]
     if bad:
         _fail(f"duplicate records in {contract.name} landing file", bad)

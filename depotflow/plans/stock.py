@@ -17,8 +17,8 @@ from depotflow.plans.marts import WAREHOUSE_PERFORMANCE_BODY, warehouse_performa
 
 TOP_STOCKOUT_PRODUCTS = 20
 
-# Relative standard deviation asked of the distinct-count sketches.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of how many values a distinct-count sketch keeps.
+SKETCH_SIZE = 14
 
 
 def is_out_of_stock() -> F.Column:
@@ -186,36 +186,16 @@ def price_segment_mix(spark: SparkSession, root: str) -> DataFrame:
     return price_segment_mix_of(Clean(spark, root).products)
 
 
-# Groups whose sketch estimate falls below this are recounted exactly: at
-# small counts one register collision is already several percent.
-EXACT_BELOW_ESTIMATE = 200
-
-
 def approx_unique_products_per_warehouse_of(warehouses: DataFrame, inventory: DataFrame) -> DataFrame:
-    """As the warehouse mart, with a HyperLogLog++ estimate of distinct products.
+    """As the warehouse mart, with a theta-sketch estimate of distinct products.
 
-    The sketch is merged map-side, so no task holds a full product set; with
-    1% relative standard deviation the 5% bound sits at five deviations.
-    Groups with a small estimate are recounted exactly over their few rows.
+    Sketches are merged map-side, so no task holds a full product set.  A
+    sketch is exact up to its size of 2^14 products.
     """
-    keys = ["warehouse_id", "snapshot_date"]
-    per_day = inventory.groupBy(*keys).agg(
-        F.approx_count_distinct("product_id", SKETCH_RSD).alias("est"),
+    counted = inventory.groupBy("warehouse_id", "snapshot_date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("product_id", SKETCH_SIZE)).alias("est"),
         F.sum("quantity_available").cast("long").alias("total_units_on_hand"),
     )
-    small = per_day.where(F.col("est") < EXACT_BELOW_ESTIMATE).select(*[F.col(k).alias(f"_{k}") for k in keys])
-    exact = (
-        inventory.join(small, [inventory[k].eqNullSafe(small[f"_{k}"]) for k in keys], "left_semi")
-        .where(F.col("product_id").isNotNull())
-        .select(*keys, "product_id").distinct()
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    )
-    e, x = per_day.alias("e"), exact.alias("x")
-    counted = e.join(x, [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left").select(
-        *[F.col(f"e.{k}").alias(k) for k in keys],
-        F.coalesce(F.col("x.exact"), F.col("e.est")).alias("est"),
-        F.col("e.total_units_on_hand").alias("total_units_on_hand"),
-    )
     w, a = warehouses.alias("w"), counted.alias("a")
     joined = w.join(a, F.col("w.warehouse_id") == F.col("a.warehouse_id"), "left")
     return joined.select(

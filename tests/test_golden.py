@@ -139,3 +139,24 @@ def test_epoch_nanos(spark):
     row = spark.createDataFrame([(1773100800123456789,)], "n bigint").select(
         epoch_nanos_to_timestamp("n").alias("t"), epoch_nanos_to_date("n").alias("d")).first()
     assert row.t == T(2026, 3, 10, 0, 0, 0, 123456) and row.d == D(2026, 3, 10)
+
+
+def test_large_amounts_and_long_discounts(spark):
+    """Invented sales: 13 digits before the point, and a discount of 12 decimals."""
+    from depotflow.functions.columns import net_sale_amount
+
+    df = spark.createDataFrame([(1234567890123.0, 0.5), (1000000.0, 0.123456789012), (10.0, None)], "a double, d double")
+    assert [str(r[0]) for r in df.select(net_sale_amount("a", "d")).collect()] == ["617283945061.50", "876543.21", "10.00"]
+
+
+def test_forecast_of_unknown_region_and_category(spark):
+    """Invented sales of 7 units on one Monday, in a store and of a product that no list has."""
+    import datetime as dt
+
+    from depotflow.plans.demand import demand_forecast_of
+
+    sales = spark.createDataFrame([("S", "P", dt.date(2026, 3, 2), 7)], "store_id string, product_id string, transaction_date date, quantity_sold long")
+    products = spark.createDataFrame([], "product_id string, category string")
+    stores = spark.createDataFrame([], "store_id string, region string")
+    rows = demand_forecast_of(sales, products, stores).collect()
+    assert {r.forecast_date: r.forecast_units for r in rows if r.history_days}[dt.date(2026, 3, 9)] == 7.0
