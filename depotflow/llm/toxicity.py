@@ -80,17 +80,17 @@ def fit(lists: list[np.ndarray], toxic: np.ndarray, steps: int = 150, decay: flo
     y = toxic.astype(np.float64)
     if y.sum() in (0, len(y)):
         return Classifier(np.zeros(BUCKETS, dtype=np.float32), float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 1.5))))
-    sizes = np.array([len(x) for x in lists])
-    flat, rows = np.concatenate(lists), np.repeat(np.arange(len(lists)), sizes)
-    held_by = np.bincount(flat, minlength=BUCKETS)
-    by_toxic = np.bincount(flat, weights=y[rows], minlength=BUCKETS)
+    held_by, by_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for buckets, label in zip(lists, y):
+        held_by[buckets] += 1
+        by_toxic[buckets] += label
     p, q = by_toxic + 1, held_by - by_toxic + 1
     # N-grams that toxic texts hold about as often as chance says carry no sign; they get the ratio 0.
     chance = held_by * y.mean()
     telling = np.abs(by_toxic - chance) > 3 * np.sqrt(chance) + 1
     ratio = np.where(telling, np.log((p / p.sum()) / (q / q.sum())), 0.0)
-    used = telling[flat]
-    flat, rows = flat[used], rows[used]
+    kept = [buckets[telling[buckets]] for buckets in lists]
+    flat, rows = np.concatenate(kept), np.repeat(np.arange(len(kept)), [len(x) for x in kept])
     values = ratio[flat]
     w, bias, step_w, step_b = np.zeros(BUCKETS), float(np.log(y.mean() / (1 - y.mean()))), np.zeros(BUCKETS), 0.0
     square_w, square_b = np.zeros(BUCKETS), 0.0
@@ -114,13 +114,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     """
     sample = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", bucket_lists(text_of()).alias("buckets"))
-    table = rows.toArrow().sort_by("doc_id")
-    column = table["buckets"].combine_chunks()
-    if not len(column):
-        return fit([], np.zeros(0))
-    ends = column.offsets.to_numpy()
-    flat = column.values.to_numpy()
-    return fit([flat[a:b] for a, b in zip(ends, ends[1:])], table["toxic"].to_numpy())
+    table = rows.toArrow()
+    lists = [row.values.to_numpy() for chunk in table["buckets"].chunks for row in chunk]
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    return fit([lists[i] for i in order], table["toxic"].to_numpy()[order])
 
 
 def held_out() -> Column:
