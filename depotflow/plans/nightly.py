@@ -7,9 +7,8 @@ A run moves landing files through every layer:
         -> quality checks
 
 Every write is repeatable: the lake replaces each source file's output, raw
-tables replace each delivery's partition, fact tables rewrite only the date
-partitions a run touches, and dimensions and marts are written as new
-versions.  The ingest ledger is written only after the lake
+tables replace each delivery's partition, fact tables gain the rows of each finished
+run, and dimensions and marts are written as new versions.  The ingest ledger is written only after the lake
 and raw writes, so a run stopped in between is resumed by running it again:
 the unfinished files are picked again and their writes replace themselves.
 """
@@ -27,13 +26,15 @@ from depotflow.plans.incremental import (
     INVENTORY_TABLE,
     SALES_TABLE,
     SHIPMENTS_TABLE,
+    after_mark,
+    fact_table,
     inventory_daily_merge,
     sales_daily_merge,
     shipments_daily_merge,
     upsert_by_key,
 )
 from depotflow.sources import lake, landing
-from depotflow.sources.partitioned import PartitionedTable
+from depotflow.sources.runs import RunTable
 from depotflow.sources.versioned import VersionedTable
 
 
@@ -58,9 +59,8 @@ class Layout:
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(SparkSession.getActiveSession(), f"{self.root}/{layer}/{name}")
 
-    def fact_table(self, name: str, spec) -> PartitionedTable:
-        partition_col, keys = spec
-        return PartitionedTable(SparkSession.getActiveSession(), f"{self.root}/intermediate/{name}", partition_col, keys)
+    def fact_table(self, name: str, spec) -> RunTable:
+        return fact_table(SparkSession.getActiveSession(), f"{self.root}/intermediate/{name}", spec)
 
 
 class StoppedBeforeLedger(RuntimeError):
@@ -93,7 +93,7 @@ def daily_sales_run(spark: SparkSession, landing_root: str, layout: Layout, stop
     table = layout.fact_table("int_stores_sales", SALES_TABLE)
     raw = lake.read_raw(spark, layout.raw, "stores_sales")
     if raw is not None:
-        sales_daily_merge(table, staging.stg_stores_sales(raw))
+        sales_daily_merge(table, staging.stg_stores_sales(after_mark(raw, lake.DAY, table.mark())))
     return table.read()
 
 
@@ -119,7 +119,7 @@ def refresh_intermediate(spark: SparkSession, layout: Layout) -> dict[str, DataF
         raw = lake.read_raw(spark, layout.raw, name)
         table = layout.fact_table(table_name, spec)
         if raw is not None:
-            merge(table, stager(raw))
+            merge(table, stager(after_mark(raw, lake.DAY, table.mark())))
         out[table_name] = table.read()
     for name, (table_name, clean, keys) in DIMENSIONS.items():
         raw = lake.read_raw(spark, layout.raw, name)

@@ -23,8 +23,8 @@ from depotflow.plans.intermediate import (
     shipment_values,
 )
 from depotflow.session import new_work_dir
+from depotflow.sources.runs import RunTable
 from depotflow.sources.tables import table_path
-from depotflow.sources.partitioned import PartitionedTable
 from depotflow.streaming.keyed import keep_latest_by_key
 
 
@@ -54,10 +54,10 @@ def finish_stream_shipments(table: DataFrame) -> DataFrame:
     return table.select(*SHIPMENT_COLUMNS, "_transformed_at", F.col("file_date").alias("_file_date"))
 
 
-def run_sales_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None, on_merged=None):
+def run_sales_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None, on_added=None):
     return keep_latest_by_key(
         spark, source, _schema(spark, source), clean_sales_batch, ["transaction_id"], fact_order,
-        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, on_merged,
+        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, on_added,
     )
 
 
@@ -99,23 +99,28 @@ def alert_set(latest: DataFrame) -> DataFrame:
     return out.select("warehouse_id", "product_id", "snapshot_date", "reorder_threshold")
 
 
+def versions_around(table: RunTable, batch_id: int, keys) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of a batch's keys before and after that batch."""
+    batch = table.rows_of(batch_id)
+    touched = batch.select(*keys).distinct()
+    earlier = table.rows(before=batch_id)
+    earlier = batch.limit(0) if earlier is None else _semi(earlier, touched, keys)
+    return table.combine(earlier), table.combine(earlier.unionByName(batch))
+
+
 def run_stockout_alerts(spark: SparkSession, source: str, work: str, max_files_per_trigger=None):
-    changes = f"{work}/changes"
-
-    def record_changes(batch_rows, replaced, table, batch_id):
-        """Alerts raised or cleared by this micro-batch, appended as a change log."""
-        touched = batch_rows.select(*PAIR).distinct()
-        current = table.read()
-        after = _semi(alert_set(current), touched, PAIR).select(*PAIR)
-        before = alert_set(replaced).select(*PAIR) if replaced is not None else after.limit(0)
+    """Keep each pair's latest snapshot current and log the alerts that every
+    micro-batch raised or cleared under ``changes``."""
+    def record_changes(table, batch_id):
+        before, after = [alert_set(rows).select(*PAIR) for rows in versions_around(table, batch_id, PAIR)]
         raised = after.exceptAll(before).withColumn("change", F.lit("raised"))
         cleared = before.exceptAll(after).withColumn("change", F.lit("cleared"))
         log = raised.unionByName(cleared).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        log.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        log.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
 
     return keep_latest_by_key(
         spark, source, _schema(spark, source), latest_snapshot_batch, PAIR, snapshot_order,
-        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, record_changes, partition_col="snapshot_date",
+        f"{work}/table", f"{work}/checkpoint", max_files_per_trigger, record_changes,
     )
 
 
@@ -156,78 +161,36 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-VERSION_COLUMNS = ["transaction_id", "file_date", "_ingested_at", "_line"]
-
-
-HOURLY_KEYS = ["store_id", "hour_start"]
-
-
-def hourly_totals(table: PartitionedTable) -> DataFrame | None:
-    """Store-hours with at least one transaction (emptied hours are kept as zero rows)."""
-    stored = table.read()
-    if stored is None:
-        return None
-    return stored.where(F.col("transactions") > 0).select(*HOUR_KEYS, "transactions", "units", "net_revenue")
-
-
-def apply_hourly_batch(hourly: PartitionedTable, batch_rows: DataFrame, replaced: DataFrame | None,
-                       sales: PartitionedTable, batch_id: int) -> None:
-    """Move the hourly totals by one micro-batch of clean sales.
-
-    ``batch_rows`` are the batch's cleaned rows, ``replaced`` the stored
-    versions of their keys before the batch was merged into ``sales``.
-    Hours already stamped with this batch id (or a later one) are left as
-    they are, so applying a batch twice changes nothing.
-    """
-    stored = sales.read().select(*VERSION_COLUMNS)
-    winners = _semi(batch_rows, stored, VERSION_COLUMNS)
-    delta = _contributions(winners, 1)
-    if replaced is not None:
-        delta = delta.unionByName(_contributions(_semi(replaced, winners.select("transaction_id"), ["transaction_id"]), -1))
-    delta = delta.groupBy(*HOUR_KEYS).agg(
-        F.sum("transactions").alias("transactions"), F.sum("units").alias("units"),
-        F.sum("net_revenue").alias("net_revenue"),
-    ).withColumn("_batch", F.lit(batch_id).cast("long"))
-    current = hourly.read()
-    if current is not None:
-        old = _semi(current, delta, HOUR_KEYS).select(*HOUR_KEYS, "transactions", "units", "net_revenue", "_batch")
-        applied = old.where(F.col("_batch") >= batch_id)
-        delta = _anti_keys(delta, applied, HOUR_KEYS).unionByName(old)
-    totals = delta.groupBy(*HOUR_KEYS).agg(
+def sum_hours(moves: DataFrame) -> DataFrame:
+    """Store-hours with at least one transaction, from the moves of all batches."""
+    return moves.groupBy(*HOUR_KEYS).agg(
         F.sum("transactions").cast("long").alias("transactions"),
         F.sum("units").cast("long").alias("units"),
         F.sum("net_revenue").cast("decimal(25,2)").alias("net_revenue"),
-        F.max("_batch").alias("_batch"),
-    )
-    hourly.merge(totals.withColumn("hour_date", F.to_date("hour_start")))
+    ).where(F.col("transactions") > 0)
 
 
-def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> PartitionedTable:
-    """Keep clean sales and their hourly totals per store current from a sales stream.
+def hourly_moves(sales: RunTable, batch_id: int) -> DataFrame:
+    """What a batch of sales adds to each store-hour, less what the versions it replaced had added."""
+    before, after = versions_around(sales, batch_id, ["transaction_id"])
+    return _contributions(after, 1).unionByName(_contributions(before, -1)).groupBy(*HOUR_KEYS).agg(
+        F.sum("transactions").alias("transactions"), F.sum("units").alias("units"), F.sum("net_revenue").alias("net_revenue"))
 
-    The totals move by deltas: a batch row that became the stored version
-    adds its amounts to its hour, and the version it replaced subtracts its
-    amounts from its own hour.  Only the hours a batch moves are rewritten
-    (the totals are partitioned by day).  Each hour records the last batch
-    applied to it, so a batch replayed after a failure adds nothing twice;
-    an hour left without transactions stays as a zero row, which readers skip.
-    """
-    hourly = PartitionedTable(spark, f"{work}/hourly", "hour_date", HOURLY_KEYS)
 
-    def update_hours(batch_rows, replaced, table, batch_id):
-        apply_hourly_batch(hourly, batch_rows, replaced, table, batch_id)
+def run_hourly_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger=None) -> RunTable:
+    """Keep clean sales and their hourly totals per store current from a sales stream.
 
-    run_sales_stream(spark, source, work, max_files_per_trigger, on_merged=update_hours)
+    Every batch stores its moves as a run of the totals, numbered like the
+    batch, so a batch repeated after a failure counts once.
+    """
+    hourly = RunTable(spark, f"{work}/hourly", sum_hours)
+    run_sales_stream(spark, source, work, max_files_per_trigger,
+                     on_added=lambda sales, batch_id: hourly.add(hourly_moves(sales, batch_id), batch_id))
     return hourly
 
 
-def _anti_keys(df: DataFrame, groups: DataFrame, keys) -> DataFrame:
-    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys])
-    return df.join(g, [df[k].eqNullSafe(g[f"_g_{k}"]) for k in keys], "left_anti")
-
-
 def stream_hourly_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Hourly sales per store from the sales stream; a correction moves its
     amounts to its own hour and never counts twice."""
     hourly = run_hourly_stream(spark, table_path(root, "stores_sales"), new_work_dir(spark, "stream-hourly"))
-    return hourly_totals(hourly)
+    return hourly.read()

@@ -1,17 +1,11 @@
 """Keeping a keyed table current from a file stream.
 
 Landing records arrive as a file stream (any split into micro-batches, any
-arrival order, restarts from the checkpoint).  Each micro-batch is merged
-into a versioned Parquet table inside ``foreachBatch``: the stored rows and
-the batch rows are unioned and the best row per key survives, ranked by the
-record's own version columns (file date, load time, line).  Because the merge
-keeps the maximum under a total order, the final table does not depend on how
-the input was split or ordered.
-
-The table is partitioned by file date (or snapshot date), and a micro-batch
-rewrites only the partitions it touches: its own dates and the dates holding
-older versions of its keys.  A batch re-run after a failure merges again and
-converges to the same table.
+arrival order, restarts from the checkpoint).  Each micro-batch becomes a run of
+its own in the table, numbered by its batch id, and the best row per key survives,
+ranked by the record's own version columns (file date, load time, line).  The
+table therefore does not depend on how the input was split or ordered, and a batch
+repeated after a failure adds nothing twice.
 """
 
 from __future__ import annotations
@@ -20,17 +14,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from depotflow.sources.partitioned import PartitionedTable
+from depotflow.sources.runs import RunTable, newest_by_key
 from depotflow.sources.versioned import stream_source_path
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 def keep_latest_by_key(
     spark: SparkSession,
     source_path: str,
@@ -41,41 +28,29 @@ def keep_latest_by_key(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    on_merged: Callable[[DataFrame, DataFrame | None, PartitionedTable, int], None] | None = None,
-    partition_col: str = "file_date",
-) -> PartitionedTable:
+    on_added: Callable[[RunTable, int], None] | None = None,
+) -> RunTable:
     """Run the stream until all available input is processed and return the table.
 
-    ``prepare`` turns raw batch records into rows holding the key, the
-    ranking columns and ``partition_col``; ``order`` ranks the rows of one
-    key, best first.  ``on_merged(batch_rows, replaced, table, batch_id)``
-    lets a caller keep a derived table current; ``replaced`` holds the stored
-    versions of the batch's keys as they were before the merge.  It is saved
-    per batch before the merge, so a batch replayed after a failure sees the
-    same rows.
+    ``prepare`` turns raw batch records into rows holding the key and the
+    ranking columns; ``order`` ranks the rows of one key, best first.
+    ``on_added(table, batch_id)`` lets a caller keep a derived table current.  It
+    runs again when a batch is repeated, and sees the same earlier batches then.
+    Table and checkpoint belong together: a new checkpoint needs a new table.
     """
-    table = PartitionedTable(spark, table_root, partition_col, keys)
+    table = RunTable(spark, table_root, newest_by_key(keys, order))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(spark, source_path))
 
-    def merge(batch_df: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch_df)
-        replaced = None
-        if on_merged is not None:
-            before = f"{table_root}-before/batch={batch_id}"
-            if not _committed(spark, before):
-                holding = table.rows_holding(rows)
-                if holding is not None:
-                    holding.write.mode("overwrite").parquet(before)
-            replaced = spark.read.parquet(before) if _committed(spark, before) else None
-        table.merge(rows, order())
-        if on_merged is not None:
-            on_merged(rows, replaced, table, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(prepare(batch), batch_id)
+        if on_added is not None:
+            on_added(table, batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(merge)
+        reader.parquet(stream_source_path(spark, source_path))
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

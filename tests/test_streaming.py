@@ -3,10 +3,13 @@ halfway, end equal to the batch builds."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from depotflow.plans import intermediate as I
 from depotflow.plans import stock
+from depotflow.sources.runs import RunTable
 from depotflow.streaming import jobs as J
 
 from conftest import rows_of_spark
@@ -71,20 +74,43 @@ def test_hourly_store_sales_with_corrections_across_batches(spark, odd):
     J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
     second.repartition(3).write.parquet(f"{work}/src/chunk-1")
     hourly = J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
-    _same(J.hourly_totals(hourly), J.hourly_of(I.int_stores_sales(spark, odd)))
-
-
-def test_hourly_batch_applied_twice_counts_once(spark, sf0001):
-    from depotflow.sources.partitioned import PartitionedTable
-
-    work = tempfile.mkdtemp(prefix="hourly-twice-")
-    raw = spark.read.parquet(f"{sf0001}/stores_sales.parquet")
-    rows = J.clean_sales_batch(raw)
-    sales = PartitionedTable(spark, f"{work}/sales", "file_date", ["transaction_id"])
-    sales.merge(rows, J.fact_order())
-    hourly = PartitionedTable(spark, f"{work}/hourly", "hour_date", J.HOURLY_KEYS)
-    J.apply_hourly_batch(hourly, rows, None, sales, 0)
-    once = rows_of_spark(J.hourly_totals(hourly))
-    J.apply_hourly_batch(hourly, rows, None, sales, 0)
-    assert rows_of_spark(J.hourly_totals(hourly)) == once
-    assert once == rows_of_spark(J.hourly_of(I.int_stores_sales(spark, sf0001)))
+    _same(hourly.read(), J.hourly_of(I.int_stores_sales(spark, odd)))
+
+
+def _stop_at_write(monkeypatch, number):
+    """Make the table's write of the given number stop before it enters the ledger."""
+    store, seen = RunTable._store, []
+
+    def stopping(self, rows, first, last):
+        seen.append(last)
+        if len(seen) == number:
+            rows.write.parquet(f"{self.path}/run-{last}-stopped")
+            raise RuntimeError("stopped")
+        store(self, rows, first, last)
+
+    monkeypatch.setattr(RunTable, "_store", stopping)
+
+
+@pytest.mark.parametrize("number", [1, 2, 4])
+def test_hourly_stream_stopped_inside_a_batch_counts_everything_once(spark, sf0001, monkeypatch, number):
+    work = tempfile.mkdtemp(prefix="hourly-stop-")
+    second, source = _split(spark, sf0001, "stores_sales", work, parts=2)
+    _stop_at_write(monkeypatch, number)
+    with pytest.raises(StreamingQueryException):
+        J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
+    hourly = J.run_hourly_stream(spark, source, f"{work}/job", max_files_per_trigger=1)
+    first = spark.read.parquet(f"{work}/src/chunk-0")
+    _same(hourly.read(), J.hourly_of(J.clean_sales_batch(first)))
+
+
+def test_alerts_stopped_before_their_log_are_logged_after_the_restart(spark, odd, monkeypatch):
+    work = tempfile.mkdtemp(prefix="alerts-stop-")
+    _, source = _split(spark, odd, "inventory", work, parts=1)
+    around = J.versions_around
+    monkeypatch.setattr(J, "versions_around", lambda *args: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        J.run_stockout_alerts(spark, source, f"{work}/job")
+    monkeypatch.setattr(J, "versions_around", around)
+    table = J.run_stockout_alerts(spark, source, f"{work}/job")
+    alerts = J.alert_set(table.read()).count()
+    assert alerts and spark.read.parquet(f"{work}/job/changes").where("change = 'raised'").count() == alerts
