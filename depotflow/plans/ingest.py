@@ -4,8 +4,8 @@ One ingest run lists the landing folders, keeps files that are new or changed
 since the ledger recorded them, routes each file to its entity by file-name
 prefix, and per entity:
 
-1. checks the header (CSV) or keys (JSON) against the contract: names, case
-   and order must match, or the run fails naming the file;
+1. checks that each file can be read, and its header (CSV) or keys (JSON) against the
+   contract: names, case and order must match, or the run fails naming the files;
 2. casts the text values: text stays text (``007`` and ``NA`` too) and only an
    empty field is NULL; integers accept ``2.0`` but not ``2.7`` or an empty
    field; temporal columns parse with the contract's pattern.  A bad value
@@ -14,7 +14,13 @@ prefix, and per entity:
    per key, or one copy of identical records;
 4. appends the file date for daily facts;
 5. writes the lake partitioned by source file with dynamic partition
-   overwrite, so a re-sent file replaces exactly its own earlier output.
+   overwrite, so a re-sent file replaces exactly its own earlier output, also
+   when it has nothing but a header;
+6. keeps a report of the duplicates that it found, by delivery.
+
+In strict mode the lake holds sized types, and a file with duplicates, over-long texts or
+numbers out of range is refused as a whole: the run takes in all other files and
+then fails, naming the refused ones.
 
 The ledger is written last.  A stop between the lake write and the ledger
 write makes the next run pick the same files again, and since each file's
@@ -23,6 +29,8 @@ output is replaced rather than appended, the replay changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +38,11 @@ from pyspark.sql import types as T
 from depotflow import contracts as C
 from depotflow.functions.columns import file_date
 from depotflow.operators.dedup import latest_per_key
-from depotflow.plans.quality import identical_row_copies
+from depotflow.plans.quality import duplicate_report, strict_violations
+from depotflow.session import cut_lineage
 from depotflow.sources import landing
 from depotflow.sources.files import read_landing
+from depotflow.sources.versioned import is_present
 
 SOURCE_FILE = "_source_file"
 
@@ -45,16 +55,30 @@ def _fail(message: str, names: list[str]) -> None:
     raise IngestError(f"{message}: {', '.join(sorted(names))}")
 
 
+ACCEPTED, DRIFT, UNREADABLE = "accepted", "drift", "unreadable"
+
+
+def file_outcomes(headers: DataFrame, contract: C.Contract) -> DataFrame:
+    """Whether each file can be read and has the contract's columns: spelling, case and order count.
+
+    A JSON file without records has no names that could differ.
+    """
+    expected = F.array(*[F.lit(c) for c in contract.names])
+    same = (F.col("found") == expected) | (F.size("found") == 0)
+    outcome = F.when(F.col("fault").isNotNull(), UNREADABLE).when(same, ACCEPTED).otherwise(DRIFT)
+    return headers.select("_location", outcome.alias("outcome"), "found", "records", "fault", expected.alias("expected"))
+
+
 def drifted_files(headers: DataFrame, contract: C.Contract) -> DataFrame:
     """Files whose column names or keys differ from the contract in spelling, case or order."""
-    expected = F.array(*[F.lit(c) for c in contract.names])
-    return headers.where(F.col("found") != expected).select("_location", expected.alias("expected"), "found")
+    return file_outcomes(headers, contract).where(F.col("outcome") == DRIFT).select("_location", "expected", "found")
 
 
 def check_drift(headers: DataFrame, contract: C.Contract) -> None:
-    bad = [r[0] for r in drifted_files(headers, contract).select("_location").collect()]
+    """Fail for files that can't be read or whose columns have drifted, naming all of them."""
+    bad = file_outcomes(headers, contract).where(F.col("outcome") != ACCEPTED).select("_location", "outcome", "fault").collect()
     if bad:
-        _fail(f"column drift in {contract.name} landing file", bad)
+        _fail(f"unreadable or drifted {contract.name} landing files", [f"{r._location} ({r.fault or 'column drift'})" for r in bad])
 
 
 def _where(col: str) -> F.Column:
@@ -65,18 +89,24 @@ def _reject(bad: F.Column, value: F.Column, col: str, what: str) -> F.Column:
     return F.when(bad, F.raise_error(F.concat(F.lit(f"{what} in "), _where(col)))).otherwise(value)
 
 
+# How numbers may be written; a type letter behind them is not part of it.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
+NOT_FINITE = r"(?i)^\s*(nan|[+-]?inf(inity)?)\s*$"
+
+
 def cast_value(col: str, data_type: T.DataType, pattern: str | None) -> F.Column:
-    """Strict cast of one text column (C6/C7 rules); failures name file and line."""
+    """Strict cast of one text column; failures name file and line."""
     text = F.col(col)
     if isinstance(data_type, T.StringType):
         return text.alias(col)
     if isinstance(data_type, T.LongType):
-        exact = text.try_cast("decimal(38,10)")
-        whole = exact.isNotNull() & (exact == F.floor(exact))
-        value = exact.try_cast("long")
-        return _reject(~whole | value.isNull(), value, col, "missing or non-integer value").alias(col)
+        exact = text.try_cast("decimal(38,18)")
+        exponent = text.rlike(NUMBER) & F.contains(F.lower(text), F.lit("e")) & (exact == F.floor(exact))
+        value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("decimal(38,0)").try_cast("long")).when(exponent, exact.try_cast("long"))
+        return _reject(value.isNull(), value, col, "missing or non-integer value").alias(col)
     if isinstance(data_type, T.DoubleType):
-        value = text.try_cast("double")
+        value = F.when(text.rlike(NUMBER) | text.rlike(NOT_FINITE), text.try_cast("double"))
         return _reject(text.isNotNull() & value.isNull(), value, col, "non-numeric value").alias(col)
     if isinstance(data_type, T.DateType):
         value = F.try_to_date(text, pattern or "yyyy-MM-dd")
@@ -102,58 +132,28 @@ def apply_duplicate_rule(typed: DataFrame, contract: C.Contract, within: list[st
     return latest_per_key(typed, groups, [F.col("_line").asc()])
 
 
-def duplicate_report(typed: DataFrame, contract: C.Contract, within: list[str]) -> DataFrame:
-    """What the duplicate rule removes or flags in each file: copies of identical
-    records after the first, or every record of a repeated key."""
-    if contract.duplicate_rule == "identical_rows":
-        found = identical_row_copies(typed, contract, within)
-        kind = "identical_row"
-    else:
-        key = contract.key[0]
-        repeated = typed.groupBy(*within, key).count().where(F.col("count") > 1).drop("count")
-        r = repeated.select(*[F.col(c).alias(f"_r_{c}") for c in (*within, key)])
-        found = typed.join(r, [typed[c].eqNullSafe(r[f"_r_{c}"]) for c in (*within, key)], "left_semi")
-        kind = "repeated_key"
-    return found.select(F.lit(contract.name).alias("entity"), *within, "_line", F.lit(kind).alias("kind"))
-
-
-def strict_violations(typed: DataFrame, contract: C.Contract, within: list[str]) -> DataFrame:
-    """Files breaking strict mode: any duplicate, over-long text, or a number
-    outside its sized type.  One row per file and failing rule."""
-    too_long = F.lit(False)
-    for col, limit in contract.text_limits.items():
-        too_long = too_long | F.coalesce(F.length(col) > limit, F.lit(False))
-    out_of_range = F.lit(False)
-    for col in contract.int32_columns:
-        out_of_range = out_of_range | F.coalesce(~F.col(col).between(-(2**31), 2**31 - 1), F.lit(False))
-    for col, (p, s) in contract.money_types.items():
-        out_of_range = out_of_range | (F.col(col).isNotNull() & F.col(col).try_cast(f"decimal({p},{s})").isNull())
-    counts = typed.groupBy(*within).agg(
-        F.count_if(too_long).alias("text_too_long"), F.count_if(out_of_range).alias("out_of_range")
-    )
-    dups = duplicate_report(typed, contract, within).groupBy(*within).agg(F.count(F.lit(1)).alias("duplicate"))
-    rules = ["text_too_long", "out_of_range"]
-    stacked = counts.select(*within, F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).alias("offending_rows")) for r in rules
-    ])).alias("x")).select(*within, "x.rule", "x.offending_rows")
-    both = stacked.unionByName(dups.select(*within, F.lit("duplicate").alias("rule"), F.col("duplicate").alias("offending_rows")))
-    return both.where(F.col("offending_rows") > 0)
-
-
 def iso_date_text(col: str) -> F.Column:
     """A date written as yyyy-MM-dd text (strict mode stores dates this way)."""
     return F.date_format(F.col(col), "yyyy-MM-dd")
 
 
+def sized_value(col: str, data_type: T.DataType, contract: C.Contract) -> F.Column:
+    """A value in the sized type of strict mode: INT, DECIMAL rounded half away from zero, dates as text."""
+    if col in contract.int32_columns:
+        return F.col(col).cast("int").alias(col)
+    if col in contract.money_types:
+        precision, scale = contract.money_types[col]
+        return F.col(col).cast(f"decimal({precision},{scale})").alias(col)
+    return iso_date_text(col).alias(col) if isinstance(data_type, T.DateType) else F.col(col)
+
+
 def to_lake_rows(typed: DataFrame, contract: C.Contract, strict: bool = False) -> DataFrame:
     """Lake rows: contract columns, the file date for daily facts, and the
     lineage of each record (landing path, line, landing time of the file)."""
     kept = apply_duplicate_rule(typed, contract, ["_location"])
-    cols = [F.col(c) for c in contract.names]
-    if strict:
-        cols = [iso_date_text(c).alias(c) if isinstance(t, T.DateType) else F.col(c) for c, t in contract.columns]
+    cols = [sized_value(c, t, contract) if strict else F.col(c) for c, t in contract.columns]
     if contract.dated_files:
-        cols.append(file_date("_location").alias("file_date"))
+        cols.append(file_date("path").alias("file_date"))
     return kept.select(*cols, "_line", "_ingested_at", F.col("path").alias(SOURCE_FILE))
 
 
@@ -161,8 +161,15 @@ def lake_path(lake_root: str, entity: str) -> str:
     return f"{lake_root.rstrip('/')}/{entity}"
 
 
-def write_lake(rows: DataFrame, lake_root: str, entity: str) -> None:
-    """Write an entity's lake rows; each source file's earlier output is replaced."""
+def write_lake(rows: DataFrame, lake_root: str, entity: str, empty: DataFrame | None = None) -> None:
+    """Write an entity's lake rows; each source file's earlier output is replaced.
+
+    ``empty`` lists (path, _ingested_at) of files without records.  Each gets one row with
+    line 0 and no values, which readers leave out, so that it replaces earlier output too.
+    """
+    if empty is not None:
+        marks = empty.select(F.col("path").alias(SOURCE_FILE), "_ingested_at", F.lit(0).cast("long").alias("_line"))
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -174,30 +181,61 @@ def write_lake(rows: DataFrame, lake_root: str, entity: str) -> None:
 def read_lake(spark: SparkSession, lake_root: str, contract: C.Contract) -> DataFrame:
     df = spark.read.parquet(lake_path(lake_root, contract.name))
     cols = contract.names + (["file_date"] if contract.dated_files else [])
-    return df.select(*cols)
+    return df.where("_line > 0").select(*cols)
+
+
+DUPLICATES = "_duplicates"
+DUPLICATE_SCHEMA = "entity string, _file string, _ingested_at timestamp, _line bigint, kind string"
+
+
+def keep_duplicate_report(typed: DataFrame, contract: C.Contract, lake_root: str) -> None:
+    """Store what the duplicate rule found in each delivery; a delivery taken in again replaces its own part."""
+    found = duplicate_report(typed, contract, ["_location", "path", "_ingested_at"])
+    delivery = F.concat_ws("@", "path", F.col("_ingested_at").cast("string"))
+    (
+        found.select("entity", F.col("path").alias("_file"), "_ingested_at", "_line", "kind", delivery.alias("_delivery"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_delivery")
+        .parquet(lake_path(lake_root, DUPLICATES))
+    )
+
 
+def read_duplicate_report(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All duplicates that ingest runs into this lake dropped or flagged, with their landing file or database table."""
+    columns = [c.split()[0] for c in DUPLICATE_SCHEMA.split(", ")]
+    path = lake_path(lake_root, DUPLICATES)
+    rows = spark.read.schema(DUPLICATE_SCHEMA).parquet(path) if is_present(spark, path) else spark.createDataFrame([], DUPLICATE_SCHEMA)
+    return rows.select(*columns)
 
-def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple], lake_root: str,
-                  strict: bool = False) -> DataFrame:
+
+def write_deliveries(typed: DataFrame, contract: C.Contract, lake_root: str, strict: bool = False, empty: DataFrame | None = None) -> None:
+    """Put typed records (with _location, path, _line and _ingested_at) into the lake, and their duplicates into the report."""
+    keep_duplicate_report(typed, contract, lake_root)
+    write_lake(to_lake_rows(typed, contract, strict), lake_root, contract.name, empty)
+
+
+def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple], lake_root: str, strict: bool = False) -> list[str]:
     """Check, cast, deduplicate and write the given files of one entity.
 
     ``files`` holds (relative path, location, landing time) of each file;
-    the landing time becomes the records' ``_ingested_at``.  Returns the
-    duplicate report of these files.
+    the landing time becomes the records' ``_ingested_at``.  Returns the paths that
+    strict mode refused.
     """
     locations = [loc for _, loc, _ in files]
     headers, records = read_landing(spark, locations, contract)
+    headers = cut_lineage(headers)
     check_drift(headers, contract)
-    typed = cast_records(records, contract)
-    if strict:
-        bad = [r[0] for r in strict_violations(typed, contract, ["_location"]).select("_location").distinct().collect()]
-        if bad:
-            _fail(f"strict ingest rules broken in {contract.name} landing file", bad)
     paths = spark.createDataFrame(files, "path string, _location string, _ingested_at timestamp")
-    rows = to_lake_rows(typed.join(paths, "_location"), contract, strict)
-    write_lake(rows, lake_root, contract.name)
-    report = duplicate_report(typed, contract, ["_location"]).join(paths.drop("_ingested_at"), "_location")
-    return report.select("entity", F.col("path").alias("_file"), "_line", "kind")
+    typed = cast_records(records, contract).join(F.broadcast(paths), "_location")
+    refused = []
+    if strict:
+        broken = strict_violations(typed, contract, ["path"]).select("path").distinct()
+        refused = [r.path for r in broken.collect()]
+        typed = typed.join(F.broadcast(spark.createDataFrame([(p,) for p in refused], "path string")), "path", "left_anti")
+    empty = headers.where("records = 0").join(F.broadcast(paths), "_location")
+    write_deliveries(typed, contract, lake_root, strict, empty)
+    return refused
 
 
 def plan_ingest(spark: SparkSession, landing_root: str, ledger_path: str) -> list:
@@ -209,12 +247,12 @@ def plan_ingest(spark: SparkSession, landing_root: str, ledger_path: str) -> lis
     return picked.select("path", "location", "entity", "modified", "fingerprint", "reason").orderBy("path").collect()
 
 
-def ingest_files(spark: SparkSession, chosen: list, lake_root: str, strict: bool = False) -> None:
+def ingest_files(spark: SparkSession, chosen: list, lake_root: str, strict: bool = False) -> list[str]:
+    """Take in the chosen files, one entity after the other; returns the paths that strict mode refused."""
     by_entity: dict[str, list[tuple]] = {}
     for r in chosen:
         by_entity.setdefault(r.entity, []).append((r.path, r.location, r.modified))
-    for entity, files in sorted(by_entity.items()):
-        ingest_entity(spark, C.contract(entity), files, lake_root, strict)
+    return [path for entity, files in sorted(by_entity.items()) for path in ingest_entity(spark, C.contract(entity), files, lake_root, strict)]
 
 
 def processed_files(spark: SparkSession, chosen: list) -> DataFrame:
@@ -231,16 +269,38 @@ def ingest_run(spark: SparkSession, landing_root: str, lake_root: str, ledger_pa
 
     File metadata (not data) of the picked files is collected to plan one read
     per entity; every record is processed on the executors.  The ledger is
-    written after the lake.
+    written after the lake.  Files that strict mode refuses don't enter the ledger, and the
+    run fails for them at its end.
     """
     chosen = plan_ingest(spark, landing_root, ledger_path)
-    ingest_files(spark, chosen, lake_root, strict)
-    processed = processed_files(spark, chosen)
-    if chosen:
+    refused = ingest_files(spark, chosen, lake_root, strict)
+    processed = processed_files(spark, [r for r in chosen if r.path not in refused])
+    if len(chosen) > len(refused):
         landing.record_in_ledger(processed, ledger_path)
+    if refused:
+        _fail("strict ingest rules broken in landing files", refused)
     return processed
 
 
+def landing_outcomes_of(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every landing file under a root, checked before ingest: _file, landed_at, outcome, found and records.
+
+    The outcome is accepted, drift (column names differ from the contract) or
+    unreadable; found lists the column names as written, and records counts all records,
+    duplicates included.  Both are NULL for unreadable files.
+    """
+    files = landing.route_by_prefix(landing.list_landing_files(spark, landing_root)).collect()
+    checked = []
+    for contract in C.ALL:
+        own = [r for r in files if r.entity == contract.name]
+        if own:
+            headers, _ = read_landing(spark, [r.location for r in own], contract)
+            paths = spark.createDataFrame([(r.path, r.location, r.modified) for r in own], "_file string, _location string, landed_at timestamp")
+            checked.append(file_outcomes(headers, contract).join(paths, "_location").select("_file", "landed_at", "outcome", "found", "records"))
+    nothing = spark.createDataFrame([], "_file string, landed_at timestamp, outcome string, found array<string>, records bigint")
+    return reduce(DataFrame.unionByName, checked, nothing)
+
+
 def schema_drift_check_of(spark: SparkSession, landing_root: str, contract: C.Contract | None = None) -> DataFrame:
     """Landing files whose column names, case or order differ from their
     entity's contract: the file, the expected names and the names found."""

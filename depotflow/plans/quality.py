@@ -180,37 +180,31 @@ def identical_row_copies(df: DataFrame, contract: C.Contract, within: list[str]
     return df.join(f, cond, "inner").where(F.col("_line") > F.col("_first")).select(*df.columns)
 
 
-def repeated_key_rows(df: DataFrame, contract: C.Contract) -> DataFrame:
+def repeated_key_rows(df: DataFrame, contract: C.Contract, within: list[str] = DELIVERY) -> DataFrame:
     """Within a delivery, every row whose key (exact text, NULLs equal) occurs more than once."""
-    key = contract.key[0]
-    repeated = (
-        df.groupBy(*DELIVERY, key).count().where(F.col("count") > 1)
-        .select(*[F.col(c).alias(f"_r{c}") for c in (*DELIVERY, key)])
-    )
-    cond = [df[c].eqNullSafe(repeated[f"_r{c}"]) for c in (*DELIVERY, key)]
-    return df.join(repeated, cond, "left_semi")
+    group = [*within, contract.key[0]]
+    repeated = df.groupBy(*group).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_r{c}") for c in group])
+    return df.join(repeated, [df[c].eqNullSafe(repeated[f"_r{c}"]) for c in group], "left_semi")
 
 
-def ingest_duplicates(df: DataFrame, contract: C.Contract) -> DataFrame:
-    rows = distinct_records(df)
+def duplicate_report(rows: DataFrame, contract: C.Contract, within: list[str] = DELIVERY) -> DataFrame:
+    """What an entity's duplicate rule removes or flags in each delivery: copies of identical
+    records after the first, or every record of a repeated key."""
     if contract.duplicate_rule == "identical_rows":
-        found, kind = identical_row_copies(rows, contract), "identical_row"
+        found, kind = identical_row_copies(rows, contract, within), "identical_row"
     else:
-        found, kind = repeated_key_rows(rows, contract), "repeated_key"
-    return found.select(
-        F.lit(contract.name).alias("entity"), "_file", "_ingested_at", "_line", F.lit(kind).alias("kind")
-    )
+        found, kind = repeated_key_rows(rows, contract, within), "repeated_key"
+    return found.select(F.lit(contract.name).alias("entity"), *within, "_line", F.lit(kind).alias("kind"))
 
 
 def ingest_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """The duplicates ingest removes or flags inside each landing delivery, per entity rule."""
     raw = RawTables(spark, root)
-    return union_all([ingest_duplicates(raw.get(c.name), c) for c in C.ALL])
+    return union_all([duplicate_report(distinct_records(raw.get(c.name)), c) for c in C.ALL])
 
 
-def strict_violations(df: DataFrame, contract: C.Contract) -> DataFrame:
+def strict_violations(rows: DataFrame, contract: C.Contract, within: list[str] = DELIVERY) -> DataFrame:
     """Per delivery and failing strict rule, the number of offending rows."""
-    rows = distinct_records(df)
     too_long = F.lit(False)
     for col, limit in contract.text_limits.items():
         too_long = too_long | F.coalesce(F.length(col) > limit, F.lit(False))
@@ -219,30 +213,23 @@ def strict_violations(df: DataFrame, contract: C.Contract) -> DataFrame:
         out_of_range = out_of_range | F.coalesce(~F.col(col).between(-(2**31), 2**31 - 1), F.lit(False))
     for col, (precision, scale) in contract.money_types.items():
         out_of_range = out_of_range | (F.col(col).isNotNull() & F.col(col).try_cast(f"decimal({precision},{scale})").isNull())
-    per_rule = rows.groupBy(*DELIVERY).agg(
+    per_rule = rows.groupBy(*within).agg(
         F.count_if(too_long).alias("text_too_long"),
         F.count_if(out_of_range).alias("out_of_range"),
     )
-    dup = ingest_duplicates(df, contract).groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("duplicate"))
-    stacked = per_rule.select(
-        *DELIVERY,
-        F.explode(F.array(
-            F.struct(F.lit("text_too_long").alias("rule"), F.col("text_too_long").alias("n")),
-            F.struct(F.lit("out_of_range").alias("rule"), F.col("out_of_range").alias("n")),
-        )).alias("r"),
-    ).select(*DELIVERY, F.col("r.rule").alias("rule"), F.col("r.n").alias("offending_rows"))
-    dup_rows = dup.select(*DELIVERY, F.lit("duplicate").alias("rule"), F.col("duplicate").alias("offending_rows"))
+    duplicates = duplicate_report(rows, contract, within).groupBy(*within).agg(F.count(F.lit(1)).alias("offending_rows"))
+    rules = per_rule.unpivot(within, ["text_too_long", "out_of_range"], "rule", "offending_rows")
     return (
-        stacked.unionByName(dup_rows)
-        .where(F.col("offending_rows") > 0)
-        .select(F.lit(contract.name).alias("entity"), "_file", "_ingested_at", "rule", F.col("offending_rows").cast("long"))
+        rules.unionByName(duplicates.withColumn("rule", F.lit("duplicate")))
+        .where("offending_rows > 0")
+        .select(F.lit(contract.name).alias("entity"), *within, "rule", F.col("offending_rows").cast("long"))
     )
 
 
 def strict_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
     """Strict ingest rules per delivery: duplicates, over-long text, numbers outside their sized types."""
     raw = RawTables(spark, root)
-    return union_all([strict_violations(raw.get(c.name), c) for c in C.ALL])
+    return union_all([strict_violations(distinct_records(raw.get(c.name)), c) for c in C.ALL])
 
 
 # Reference SQL (DuckDB) over the raw tables as views of the same names.

@@ -67,4 +67,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-__all__ = ["local_session", "checkpoint_root", "new_work_dir", "cut_lineage"]
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the shared work folder and read again.
+
+    The written copy cuts the lineage and survives the loss of executors.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+__all__ = ["local_session", "checkpoint_root", "new_work_dir", "cut_lineage", "stored"]

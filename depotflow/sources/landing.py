@@ -8,6 +8,9 @@ number of files and runs on the executors.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,9 @@ PREFIXES = (
     ("stores_details", "stores_details"),
 )
 
+# The file of a row as listings write it: the metadata column encodes blanks and other characters.
+FILE_LOCATION = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 DATA_FILE_GLOB = "*.{csv,json}"
 
 
@@ -48,18 +54,25 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(path).toString().rstrip("/")
 
 
+def file_names(files: DataFrame) -> DataFrame:
+    """``location`` of every file that a file source was given, empty ones included.
+
+    Spark's readers leave out files of zero bytes, so their names come from the listing
+    that the driver holds anyway.
+    """
+    names = [(re.sub("^file:///", "file:/", unquote(name)),) for name in files.inputFiles()]
+    return files.sparkSession.createDataFrame(names, "location string")
+
+
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Every .csv and .json file under ``root`` (recursively) with its path
     relative to the root, size and modification time.  Other files are
-    skipped; a missing or empty root gives an empty listing."""
+    skipped; a missing or empty root gives an empty listing.  Files of zero
+    bytes are listed without a modification time."""
     try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", DATA_FILE_GLOB)
-            .load(root)
-            .select(F.col("path").alias("location"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
-        )
+        source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", DATA_FILE_GLOB).load(root)
+        stamped = source.select(F.col("path").alias("location"), "length", F.col("modificationTime").alias("modified"))
+        files = file_names(source).join(stamped, "location", "left").select("location", F.coalesce("length", F.lit(0)).alias("size"), "modified")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], LISTING_SCHEMA)

@@ -68,3 +68,58 @@ def test_unreadable_json_fails(spark, tmp_path):
     _, records = read(spark, tmp_path / "a.json", '[{"shipment_id": ', SHIPMENTS)
     with pytest.raises(Exception, match="a.json"):
         records.collect()
+
+
+def test_every_faulty_file_is_named(spark, tmp_path):
+    """Files without content and broken ones fail together, each by its name."""
+    texts = {"shipments_1.json": "", "shipments_2.json": " \n", "shipments_3.json": '[{"shipment_id": "1"}', "shipments_4.json": '[{"a": 1}] [',
+             "shipments_5.json": "[1]", "suppliers_1.csv": "", "suppliers_2.csv": f"{HEADER}\n1,2,3,4,5\n", "suppliers_3.csv": "a,b\n1,2\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    outcomes = {r._file: r for r in ingest.landing_outcomes_of(spark, str(tmp_path)).collect()}
+    assert {f: r.outcome for f, r in outcomes.items()} == {f: "drift" if f == "suppliers_3.csv" else "unreadable" for f in texts}
+    assert outcomes["suppliers_3.csv"].found == ["a", "b"] and outcomes["suppliers_2.csv"].found is None
+    for start in ("shipments", "suppliers"):
+        locations = [str(tmp_path / f) for f in texts if f.startswith(start)]
+        headers, _ = read_landing(spark, locations, C.contract(start))
+        with pytest.raises(ingest.IngestError) as error:
+            ingest.check_drift(headers, C.contract(start))
+        assert all(location in str(error.value) for location in locations)
+
+
+def test_nested_names_are_dotted(spark, tmp_path):
+    inner = '{"shipment_id": "{not: [nested}", "carrier": {"name": "X", "address": {"city": null, "lines": []}, "more": {}}}'
+    headers, _ = read(spark, tmp_path / "a.json", f"[{inner}]", SHIPMENTS)
+    assert headers.first().found == ["shipment_id", "carrier.name", "carrier.address.city", "carrier.address.lines[]", "carrier.more{}"]
+    text = "[{" + ", ".join(f'"{k}": "say: {{[ \\\\"' for k in SHIPMENTS.names) + "}]"
+    headers, _ = read(spark, tmp_path / "b.json", text, SHIPMENTS)
+    assert headers.first().found == SHIPMENTS.names
+
+
+def test_header_alone_replaces_earlier_rows(spark, tmp_path):
+    work, source = str(tmp_path / "work"), tmp_path / "landing" / "suppliers.csv"
+    source.parent.mkdir()
+    other = source.with_name("suppliers b+c%20 (1).csv")
+    other.write_text(f"{HEADER}\nS9,a,b,c\n")
+    for text, rows in ((f"{HEADER}\nS1,a,b,c\nS1,d,e,f\n", 2), (f"{HEADER}\n", 1)):
+        source.write_text(text)
+        ingest.ingest_run(spark, str(source.parent), f"{work}/lake", f"{work}/ledger")
+        assert ingest.read_lake(spark, f"{work}/lake", SUPPLIERS).count() == rows
+    report = ingest.read_duplicate_report(spark, f"{work}/lake").collect()
+    assert [(r.entity, r._file, r._line, r.kind) for r in sorted(report)] == [("suppliers", "suppliers.csv", n, "repeated_key") for n in (1, 2)]
+
+
+@pytest.mark.parametrize("value,kind,expected", [
+    ("2.0", "long", 2), ("1.0E7", "long", 10**7), ("-9223372036854775808", "long", -(2**63)), ("2.00000000001", "long", None), ("2.7", "long", None),
+    ("9223372036854775808", "long", None), ("3L", "long", None), ("1.5", "double", 1.5), (".5e1", "double", 5.0), ("1.5d", "double", None),
+    ("2f", "double", None), ("Infinity", "double", float("inf"))])
+def test_numbers_are_read_strictly(spark, value, kind, expected):
+    from pyspark.sql import types as T
+
+    row = spark.createDataFrame([("a.csv", 7, value)], "_location string, _line long, n string")
+    typed = row.select(ingest.cast_value("n", T.LongType() if kind == "long" else T.DoubleType(), None))
+    if expected is None:
+        with pytest.raises(Exception, match="a.csv line 7"):
+            typed.collect()
+    else:
+        assert typed.first().n == expected
