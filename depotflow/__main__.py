@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from depotflow.plans import delivery, demand, incremental, intermediate, marts, nightly, quality, stock
+from depotflow.plans import delivery, demand, forecast, history, incremental, intermediate, marts, nightly, quality, replenishment, stock
 from depotflow.streaming import jobs as streams
 
-JOB_MODULES = (intermediate, marts, quality, stock, delivery, demand, incremental, streams)
+JOB_MODULES = (intermediate, marts, quality, stock, delivery, demand, forecast, history, replenishment, incremental, streams)
 
 # Jobs that take (spark, folder of raw tables) and return a DataFrame.
 JOB_NAMES = (
@@ -33,7 +33,9 @@ JOB_NAMES = (
     "daily_delivery_status_counts", "carrier_weekly_trend", "lane_delivery_performance", "regional_daily_demand",
     "top_products_per_region", "daily_stock_vs_demand", "store_sell_through", "namesake_stores",
     "weekly_category_demand", "approx_distinct_products_sold", "net_sale_amount_quantiles",
-    "regional_demand_rollup", "demand_forecast", "stores_sales_daily_upsert", "shipments_daily_upsert",
+    "regional_demand_rollup", "demand_forecast", "demand_forecast_backtest", "store_demand_anomalies", "store_history",
+    "sales_restatements", "stock_transfer_plan", "stockout_risk_forecast", "stock_movement_reconciliation", "overdue_shipments",
+    "stores_sales_daily_upsert", "shipments_daily_upsert",
     "inventory_daily_upsert", "late_inventory_rows", "store_list_refresh", "stream_sales_upsert",
     "stream_shipment_tracking", "stream_stockout_alerts", "stream_hourly_store_sales",
 )

@@ -125,6 +125,20 @@ def daily_delivery_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return daily_delivery_status_counts_of(staging.stg_shipments(read_table(spark, root, "shipments")))
 
 
+def overdue_shipments_of(shipments: DataFrame) -> DataFrame:
+    """Shipments in transit whose expected day is before the latest file date, with the days since."""
+    today = shipments.agg(F.max("_file_date")).scalar()
+    late = shipments.where((F.col("delivery_status") == IN_TRANSIT) & (F.col("expected_delivery_date") < today))
+    return late.select(
+        "shipment_id", "warehouse_id", "store_id", "product_id", "carrier", "quantity_shipped", "expected_delivery_date",
+        F.datediff(today, "expected_delivery_date").alias("days_overdue"))
+
+
+def overdue_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments still on their way after their expected delivery date."""
+    return overdue_shipments_of(Clean(spark, root).shipments)
+
+
 # Reference SQL (DuckDB) over the raw tables as views of the same names.
 
 _STATUS_MEASURES = """
@@ -231,3 +245,10 @@ LEFT JOIN int_stores_details st ON s.store_id = st.store_id
 LEFT JOIN int_warehouses w ON s.warehouse_id = w.warehouse_id
 GROUP BY s.warehouse_id, w.city, st.region
 """)
+
+OVERDUE_SHIPMENTS_SQL = with_clean_tables("""
+, today AS (SELECT max(_file_date) AS day FROM int_shipments)
+SELECT shipment_id, warehouse_id, store_id, product_id, carrier, quantity_shipped, expected_delivery_date,
+       CAST(date_diff('day', expected_delivery_date, day) AS INTEGER) AS days_overdue
+FROM int_shipments, today WHERE delivery_status = 'IN_TRANSIT' AND expected_delivery_date < day
+""")

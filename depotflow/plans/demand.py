@@ -20,7 +20,6 @@ TOP_PRODUCTS_PER_REGION = 5
 # Base-2 logarithm of how many values a distinct-count sketch keeps.
 SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10000
-FORECAST_DAYS = 7
 
 
 def money_sum(col: str, alias: str) -> F.Column:
@@ -213,46 +212,6 @@ def regional_demand_rollup(spark: SparkSession, root: str) -> DataFrame:
     return regional_demand_rollup_of(c.sales, c.stores)
 
 
-def demand_forecast_of(sales: DataFrame, products: DataFrame, stores: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Next-week daily units per region and category, by weekday profile.
-
-    Daily units per (region, category) are averaged per weekday over the
-    history (days without sales count as zero), and each of the ``days``
-    days after the last sale date takes its weekday's average.  A seasonal
-    naive forecast: it needs no model fitting and runs as three aggregations.
-    """
-    p = products.select(F.col("product_id").alias("_pid"), "category")
-    per_day = sales.groupBy("store_id", "product_id", "transaction_date").agg(F.sum("quantity_sold").alias("units"))
-    located = with_store(per_day, stores, ("region",)).join(p, F.col("product_id") == F.col("_pid"), "left")
-    daily = located.where(F.col("transaction_date").isNotNull()).groupBy("region", "category", "transaction_date").agg(
-        F.sum("units").alias("units")
-    )
-    span = sales.agg(F.min("transaction_date").alias("first_day"), F.max("transaction_date").alias("last_day"))
-    last_day = span.select("last_day").scalar()
-    weekday = F.dayofweek("transaction_date")
-    by_weekday = daily.groupBy("region", "category", weekday.alias("weekday")).agg(F.sum("units").alias("units"))
-    # How often each weekday occurs in the history span: at most seven rows.
-    calendar = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    weekday_days = calendar.groupBy(F.dayofweek("day").alias("weekday")).agg(F.count(F.lit(1)).alias("history_days"))
-    horizon = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, days))
-    targets = daily.select("region", "category").distinct().select("region", "category", F.explode(horizon).alias("forecast_date"))
-    t = targets.withColumn("weekday", F.dayofweek("forecast_date")).join(weekday_days, "weekday", "left")
-    t, w = t.alias("t"), by_weekday.alias("w")
-    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("region", "category", "weekday")]
-    joined = t.join(w, same, "left").select(
-        "t.region", "t.category", "forecast_date",
-        (F.coalesce(F.col("w.units"), F.lit(0)) / F.col("history_days")).alias("forecast_units"),
-        F.col("history_days").cast("long").alias("history_days"),
-    )
-    return joined.withColumnRenamed("category", "product_category")
-
-
-def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast next-week daily units per product category and region from the sales history."""
-    c = Clean(spark, root)
-    return demand_forecast_of(c.sales, c.products, c.stores)
-
-
 # Reference SQL (DuckDB) over the raw tables as views of the same names.
 
 REGIONAL_DAILY_DEMAND_SQL = with_clean_tables(f"""

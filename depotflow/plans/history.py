@@ -97,7 +97,7 @@ islands AS (
   SELECT *, n - row_number() OVER (PARTITION BY _file, store_id, store_name, city, state, region, store_open_date ORDER BY n) AS island
   FROM rows)
 SELECT i._file, store_id, store_name, city, state, region, store_open_date, f._ingested_at AS valid_from, t._ingested_at AS valid_to
-FROM (SELECT _file, store_id, store_name, city, state, region, store_open_date, min(n) AS first, max(n) AS last FROM islands GROUP BY ALL, island) i
+FROM (SELECT _file, store_id, store_name, city, state, region, store_open_date, min(n) AS first, max(n) AS last, island FROM islands GROUP BY ALL) i
 JOIN lists f ON f._file = i._file AND f.n = i.first
 LEFT JOIN lists t ON t._file = i._file AND t.n = i.last + 1
 """

@@ -29,6 +29,7 @@ output is replaced rather than appended, the replay changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,8 @@ from depotflow import contracts as C
 from depotflow.functions.columns import file_date
 from depotflow.operators.dedup import latest_per_key
 from depotflow.plans.quality import duplicate_report, strict_violations
-from depotflow.session import cut_lineage
-from depotflow.sources import landing
+from depotflow.session import in_parallel, stored
+from depotflow.sources import jdbc, landing
 from depotflow.sources.files import read_landing
 from depotflow.sources.versioned import is_present
 
@@ -74,11 +75,16 @@ def drifted_files(headers: DataFrame, contract: C.Contract) -> DataFrame:
     return file_outcomes(headers, contract).where(F.col("outcome") == DRIFT).select("_location", "expected", "found")
 
 
-def check_drift(headers: DataFrame, contract: C.Contract) -> None:
-    """Fail for files that can't be read or whose columns have drifted, naming all of them."""
-    bad = file_outcomes(headers, contract).where(F.col("outcome") != ACCEPTED).select("_location", "outcome", "fault").collect()
+def check_drift(headers: DataFrame, contract: C.Contract) -> list[str]:
+    """Fail for files that can't be read or whose columns have drifted, naming all of them.
+
+    Returns the locations of files without records.
+    """
+    noted = file_outcomes(headers, contract).where((F.col("outcome") != ACCEPTED) | (F.col("records") == 0)).collect()
+    bad = [f"{r._location} ({r.fault or 'column drift'})" for r in noted if r.outcome != ACCEPTED]
     if bad:
-        _fail(f"unreadable or drifted {contract.name} landing files", [f"{r._location} ({r.fault or 'column drift'})" for r in bad])
+        _fail(f"unreadable or drifted {contract.name} landing files", bad)
+    return [r._location for r in noted]
 
 
 def _where(col: str) -> F.Column:
@@ -125,11 +131,7 @@ def cast_records(records: DataFrame, contract: C.Contract) -> DataFrame:
 
 def apply_duplicate_rule(typed: DataFrame, contract: C.Contract, within: list[str]) -> DataFrame:
     """Inside each file: first record per key, or one copy of identical records."""
-    if contract.duplicate_rule == "identical_rows":
-        groups = [*within, *contract.names]
-    else:
-        groups = [*within, *contract.key]
-    return latest_per_key(typed, groups, [F.col("_line").asc()])
+    return latest_per_key(typed, duplicate_groups(contract, within), [F.col("_line").asc()])
 
 
 def iso_date_text(col: str) -> F.Column:
@@ -150,7 +152,7 @@ def sized_value(col: str, data_type: T.DataType, contract: C.Contract) -> F.Colu
 def to_lake_rows(typed: DataFrame, contract: C.Contract, strict: bool = False) -> DataFrame:
     """Lake rows: contract columns, the file date for daily facts, and the
     lineage of each record (landing path, line, landing time of the file)."""
-    kept = apply_duplicate_rule(typed, contract, ["_location"])
+    kept = apply_duplicate_rule(typed, contract, ["path"])
     cols = [sized_value(c, t, contract) if strict else F.col(c) for c, t in contract.columns]
     if contract.dated_files:
         cols.append(file_date("path").alias("file_date"))
@@ -184,35 +186,58 @@ def read_lake(spark: SparkSession, lake_root: str, contract: C.Contract) -> Data
     return df.where("_line > 0").select(*cols)
 
 
-DUPLICATES = "_duplicates"
-DUPLICATE_SCHEMA = "entity string, _file string, _ingested_at timestamp, _line bigint, kind string"
+DUPLICATES, DELIVERIES = "_duplicates", "_deliveries"
+REPORT_SCHEMAS = {
+    DUPLICATES: "entity string, _file string, _ingested_at timestamp, _line bigint, kind string",
+    DELIVERIES: "entity string, _file string, _ingested_at timestamp, delivered_rows bigint, dropped_rows bigint",
+}
+
+
+def duplicate_groups(contract: C.Contract, within: list[str]) -> list[str]:
+    """Columns whose equal values make records duplicates of each other."""
+    return [*within, *(contract.names if contract.duplicate_rule == "identical_rows" else contract.key)]
 
 
-def keep_duplicate_report(typed: DataFrame, contract: C.Contract, lake_root: str) -> None:
-    """Store what the duplicate rule found in each delivery; a delivery taken in again replaces its own part."""
-    found = duplicate_report(typed, contract, ["_location", "path", "_ingested_at"])
+def delivery_counts(typed: DataFrame, contract: C.Contract) -> DataFrame:
+    """Per delivery, how many records it held and how many of them the duplicate rule drops."""
+    delivery = ["path", "_ingested_at"]
+    kept = typed.groupBy(*duplicate_groups(contract, delivery)).agg(F.count("*").alias("n"))
+    return kept.groupBy(*delivery).agg(F.sum("n").alias("delivered_rows"), F.sum(F.col("n") - 1).alias("dropped_rows"))
+
+
+def write_report(rows: DataFrame, lake_root: str, report: str, entity: str) -> None:
+    """Store report rows by delivery; a delivery taken in again replaces its own part."""
     delivery = F.concat_ws("@", "path", F.col("_ingested_at").cast("string"))
     (
-        found.select("entity", F.col("path").alias("_file"), "_ingested_at", "_line", "kind", delivery.alias("_delivery"))
+        rows.withColumn("entity", F.lit(entity)).withColumn("_delivery", delivery).withColumnRenamed("path", "_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_delivery")
-        .parquet(lake_path(lake_root, DUPLICATES))
+        .parquet(f"{lake_path(lake_root, report)}/{entity}")
     )
 
 
-def read_duplicate_report(spark: SparkSession, lake_root: str) -> DataFrame:
-    """All duplicates that ingest runs into this lake dropped or flagged, with their landing file or database table."""
-    columns = [c.split()[0] for c in DUPLICATE_SCHEMA.split(", ")]
-    path = lake_path(lake_root, DUPLICATES)
-    rows = spark.read.schema(DUPLICATE_SCHEMA).parquet(path) if is_present(spark, path) else spark.createDataFrame([], DUPLICATE_SCHEMA)
-    return rows.select(*columns)
+def read_report(spark: SparkSession, lake_root: str, report: str) -> DataFrame:
+    """A report over all deliveries that ever entered this lake.
+
+    ``DUPLICATES`` lists every record that a duplicate rule dropped or flagged, with its landing file or
+    database table; ``DELIVERIES`` has the record counts of each file or table.
+    """
+    schema = REPORT_SCHEMAS[report]
+    path = lake_path(lake_root, report)
+    folders = [f"{path}/{c.name}" for c in C.ALL if is_present(spark, f"{path}/{c.name}")]
+    parts = [spark.read.schema(schema).parquet(p).select(*[c.split()[0] for c in schema.split(", ")]) for p in folders]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))
 
 
 def write_deliveries(typed: DataFrame, contract: C.Contract, lake_root: str, strict: bool = False, empty: DataFrame | None = None) -> None:
-    """Put typed records (with _location, path, _line and _ingested_at) into the lake, and their duplicates into the report."""
-    keep_duplicate_report(typed, contract, lake_root)
-    write_lake(to_lake_rows(typed, contract, strict), lake_root, contract.name, empty)
+    """Put typed records (with path, _line and _ingested_at) into the lake and enter them in the reports."""
+    duplicates = duplicate_report(typed, contract, ["path", "_ingested_at"])
+    in_parallel(typed.sparkSession, lambda write: write(), [
+        lambda: write_report(duplicates.select("path", "_ingested_at", "_line", "kind"), lake_root, DUPLICATES, contract.name),
+        lambda: write_report(delivery_counts(typed, contract), lake_root, DELIVERIES, contract.name),
+        lambda: write_lake(to_lake_rows(typed, contract, strict), lake_root, contract.name, empty),
+    ])
 
 
 def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple], lake_root: str, strict: bool = False) -> list[str]:
@@ -224,8 +249,7 @@ def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple],
     """
     locations = [loc for _, loc, _ in files]
     headers, records = read_landing(spark, locations, contract)
-    headers = cut_lineage(headers)
-    check_drift(headers, contract)
+    empty = check_drift(headers, contract)
     paths = spark.createDataFrame(files, "path string, _location string, _ingested_at timestamp")
     typed = cast_records(records, contract).join(F.broadcast(paths), "_location")
     refused = []
@@ -233,8 +257,7 @@ def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple],
         broken = strict_violations(typed, contract, ["path"]).select("path").distinct()
         refused = [r.path for r in broken.collect()]
         typed = typed.join(F.broadcast(spark.createDataFrame([(p,) for p in refused], "path string")), "path", "left_anti")
-    empty = headers.where("records = 0").join(F.broadcast(paths), "_location")
-    write_deliveries(typed, contract, lake_root, strict, empty)
+    write_deliveries(typed, contract, lake_root, strict, paths.where(F.col("_location").isin(empty)) if empty else None)
     return refused
 
 
@@ -252,14 +275,32 @@ def ingest_files(spark: SparkSession, chosen: list, lake_root: str, strict: bool
     by_entity: dict[str, list[tuple]] = {}
     for r in chosen:
         by_entity.setdefault(r.entity, []).append((r.path, r.location, r.modified))
-    return [path for entity, files in sorted(by_entity.items()) for path in ingest_entity(spark, C.contract(entity), files, lake_root, strict)]
+    refused = in_parallel(spark, lambda e: ingest_entity(spark, C.contract(e), by_entity[e], lake_root, strict), sorted(by_entity))
+    return [path for paths in refused for path in paths]
+
+
+def ingest_shards(spark: SparkSession, database: jdbc.SalesDatabase, lake_root: str, ledger_path: str) -> DataFrame:
+    """Take the database's new daily sales tables into the lake as if each were a landing file.
+
+    Returns what to enter in the ledger: path, entity, fingerprint and reason of each table.
+    """
+    catalog = jdbc.list_tables(spark, database.url, database.catalog_query, database.properties)
+    todo = jdbc.new_shards(catalog, landing.read_ledger(spark, ledger_path)).select("*", jdbc.shard_path("table_name").alias("path")).collect()
+    if todo:
+        read = jdbc.read_shards(spark, database.url, [(r.table_name, r.file_date) for r in todo], database.properties)
+        rows = stored(read.withColumn("path", jdbc.shard_path("_shard")).withColumn("_row", F.monotonically_increasing_id()), "sales-tables")
+        first = rows.groupBy("path").agg(F.min("_row").alias("_first"))
+        numbered = rows.join(F.broadcast(first), "path").withColumn("_line", F.col("_row") - F.col("_first") + 1)
+        at = dt.datetime.now(dt.timezone.utc)
+        write_deliveries(numbered.withColumn("_ingested_at", F.lit(at)), C.STORES_SALES, lake_root)
+    return spark.createDataFrame([(r.path, C.STORES_SALES.name, "table", "new") for r in todo], PROCESSED)
+
+
+PROCESSED = "path string, entity string, fingerprint string, reason string"
 
 
 def processed_files(spark: SparkSession, chosen: list) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.path, r.entity, r.fingerprint, r.reason) for r in chosen],
-        "path string, entity string, fingerprint string, reason string",
-    )
+    return spark.createDataFrame([(r.path, r.entity, r.fingerprint, r.reason) for r in chosen], PROCESSED)
 
 
 def ingest_run(spark: SparkSession, landing_root: str, lake_root: str, ledger_path: str,

@@ -11,6 +11,7 @@ a hot value (one store holding a tenth of all sales) is collapsed map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,11 @@ def key_checks(df: DataFrame, table: str, key: str) -> DataFrame:
     )).alias("c")).select("c.check_name", "c.failures")
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The twenty declared checks and the failure count of each."""
-    raw = RawTables(spark, root)
-    checks = [key_checks(raw.get(c.name), c.name, c.key[0]) for c in C.KEYED]
+def quality_report_of(raw: Callable[[str], DataFrame]) -> DataFrame:
+    """The declared checks over the raw tables that ``raw`` gives by name."""
+    checks = [key_checks(raw(c.name), c.name, c.key[0]) for c in C.KEYED]
     for child, col, parent in C.RELATIONSHIPS:
-        orphans = orphan_values(raw.get(child), col, raw.get(parent))
+        orphans = orphan_values(raw(child), col, raw(parent))
         checks.append(
             orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("failures"))
             .select(F.lit(f"relationships_{child}_{col}").alias("check_name"), "failures")
@@ -65,6 +65,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return union_all(checks)
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty declared checks and the failure count of each."""
+    return quality_report_of(RawTables(spark, root).get)
+
+
 def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Every repeated value of the six declared unique keys with its row count."""
     raw = RawTables(spark, root)

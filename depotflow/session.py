@@ -10,9 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+# Independent jobs that run at the same time.
+PARALLEL_JOBS = 8
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -77,4 +85,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["local_session", "checkpoint_root", "new_work_dir", "cut_lineage", "stored"]
+def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``job`` for each item and return the results in order.
+
+    Daily jobs on single tables are too small to fill a cluster, so a few are submitted at once.
+    """
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(job), items))
+
+
+__all__ = ["local_session", "checkpoint_root", "new_work_dir", "cut_lineage", "stored", "in_parallel"]

@@ -49,11 +49,11 @@ def odd() -> str:
     return path
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
+def duck(root: str, suffix: str = "parquet", tables=TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.{suffix}')")
     return con
 
 

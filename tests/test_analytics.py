@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotflow.plans import delivery as D
 from depotflow.plans import demand as M
-from depotflow.plans import marts
+from depotflow.plans import forecast, history, marts, replenishment
 from depotflow.plans import quality as Q
 from depotflow.plans import stock as S
 from depotflow.plans.intermediate import Clean
@@ -44,6 +44,13 @@ CASES = [
     (M.namesake_stores, M.NAMESAKE_STORES_SQL),
     (M.weekly_category_demand, M.WEEKLY_CATEGORY_DEMAND_SQL),
     (M.regional_demand_rollup, M.REGIONAL_DEMAND_ROLLUP_SQL),
+    (D.overdue_shipments, D.OVERDUE_SHIPMENTS_SQL),
+    (forecast.store_demand_anomalies, forecast.STORE_DEMAND_ANOMALIES_SQL),
+    (history.store_history, history.STORE_HISTORY_SQL),
+    (history.sales_restatements, history.SALES_RESTATEMENTS_SQL),
+    (replenishment.stock_transfer_plan, replenishment.STOCK_TRANSFER_PLAN_SQL),
+    (replenishment.stockout_risk_forecast, replenishment.STOCKOUT_RISK_FORECAST_SQL),
+    (replenishment.stock_movement_reconciliation, replenishment.STOCK_MOVEMENT_RECONCILIATION_SQL),
 ]
 
 
@@ -123,7 +130,7 @@ def test_net_sale_amount_quantiles_rank_bounds(spark, sf001):
 
 
 def test_demand_forecast_covers_next_week(spark, sf001):
-    df = M.demand_forecast(spark, sf001)
+    df = forecast.demand_forecast(spark, sf001)
     rows = df.collect()
     last = Clean(spark, sf001).sales.agg(F.max("transaction_date")).first()[0]
     days = {r.forecast_date for r in rows}
@@ -138,3 +145,21 @@ def test_demand_forecast_covers_next_week(spark, sf001):
 def test_added_queries_match_reference(spark, sf001, odd, job, sql):
     for root in (sf001, odd):
         assert_same(job(spark, root), duck(root), sql)
+
+
+def test_backtest_beats_last_week_and_sees_no_later_file(spark, sf001, odd):
+    from depotflow.functions.columns import file_date
+    from depotflow.plans import staging
+
+    for root in (sf001, odd):
+        rows = forecast.demand_forecast_backtest(spark, root).collect()
+        assert len({(r.region, r.product_category, r.day) for r in rows}) == len(rows)
+        error = sum(abs(r.forecast_units - r.actual_units) for r in rows)
+        assert error <= sum(abs(r.naive_units - r.actual_units) for r in rows)
+    c, staged = Clean(spark, odd), staging.stg_stores_sales(spark.read.parquet(f"{odd}/stores_sales.parquet"))
+    later = file_date("_file") > F.lit(forecast.BACKTEST_DAY)
+    changed = staged.withColumn("quantity_sold", F.when(later, F.col("quantity_sold") * 9).otherwise(F.col("quantity_sold")))
+    again = {(r.region, r.product_category, r.day): r for r in forecast.backtest_of(changed, c.products, c.stores).collect()}
+    for r in rows:
+        other = again[r.region, r.product_category, r.day]
+        assert (other.naive_units, round(other.forecast_units, 9)) == (r.naive_units, round(r.forecast_units, 9))

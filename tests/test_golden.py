@@ -153,10 +153,11 @@ def test_forecast_of_unknown_region_and_category(spark):
     """Invented sales of 7 units on one Monday, in a store and of a product that no list has."""
     import datetime as dt
 
-    from depotflow.plans.demand import demand_forecast_of
+    from depotflow.plans.forecast import forecast_of
 
-    sales = spark.createDataFrame([("S", "P", dt.date(2026, 3, 2), 7)], "store_id string, product_id string, transaction_date date, quantity_sold long")
+    sales = spark.createDataFrame([("S", "P", dt.date(2026, 3, 2), dt.date(2026, 3, 2), 7)],
+                                  "store_id string, product_id string, transaction_date date, _file_date date, quantity_sold long")
     products = spark.createDataFrame([], "product_id string, category string")
     stores = spark.createDataFrame([], "store_id string, region string")
-    rows = demand_forecast_of(sales, products, stores).collect()
+    rows = forecast_of(sales, products, stores).collect()
     assert {r.forecast_date: r.forecast_units for r in rows if r.history_days}[dt.date(2026, 3, 9)] == 7.0

@@ -105,8 +105,10 @@ def test_header_alone_replaces_earlier_rows(spark, tmp_path):
         source.write_text(text)
         ingest.ingest_run(spark, str(source.parent), f"{work}/lake", f"{work}/ledger")
         assert ingest.read_lake(spark, f"{work}/lake", SUPPLIERS).count() == rows
-    report = ingest.read_duplicate_report(spark, f"{work}/lake").collect()
+    report = ingest.read_report(spark, f"{work}/lake", ingest.DUPLICATES).collect()
     assert [(r.entity, r._file, r._line, r.kind) for r in sorted(report)] == [("suppliers", "suppliers.csv", n, "repeated_key") for n in (1, 2)]
+    counts = {r._file: (r.delivered_rows, r.dropped_rows) for r in ingest.read_report(spark, f"{work}/lake", ingest.DELIVERIES).collect()}
+    assert counts == {"suppliers.csv": (2, 1), other.name: (1, 0)}
 
 
 @pytest.mark.parametrize("value,kind,expected", [

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from depotflow.plans import delivery, demand, incremental, intermediate, marts, quality, stock
+from depotflow.plans import delivery, demand, forecast, history, incremental, intermediate, marts, quality, replenishment, stock
 
 JOBS = [
     intermediate.int_stores_sales, intermediate.int_shipments, intermediate.int_inventory, intermediate.int_products,
@@ -15,12 +15,13 @@ JOBS = [
     stock.days_of_cover, stock.stockout_streaks, stock.open_replenishment_needs, stock.warehouse_daily_trend,
     delivery.supplier_delivery_scorecard, delivery.daily_delivery_status_counts, delivery.carrier_weekly_trend,
     demand.top_products_per_region, demand.weekly_category_demand, demand.approx_distinct_products_sold,
-    demand.regional_demand_rollup, demand.demand_forecast, incremental.late_inventory_rows,
+    demand.regional_demand_rollup, forecast.demand_forecast, forecast.store_demand_anomalies, history.store_history,
+    history.sales_restatements, replenishment.stock_transfer_plan, replenishment.stockout_risk_forecast, incremental.late_inventory_rows,
 ]
 
 # Windows without a partition key, each over a bounded input: the twenty
-# ranked products, and one row per file day.
-BOUNDED_GLOBAL_WINDOWS = {"top_stockout_products", "late_inventory_rows"}
+# ranked products, one row per file day, and one per number of days that sales arrive late.
+BOUNDED_GLOBAL_WINDOWS = {"top_stockout_products", "late_inventory_rows", "demand_forecast"}
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
