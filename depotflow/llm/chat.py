@@ -34,6 +34,20 @@ def text_parts(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", "role", F.array(part).cast(PARTS).alias("parts"))
 
 
+def joined_texts(parts: Column) -> Column:
+    """``parts`` with texts that follow each other made one, so that no control string can hide in a seam."""
+    is_text = lambda p: ~F.coalesce(p["kind"], F.lit("text")).isin(*PART_TOKENS)
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.element_at(done, -1)
+        both = F.struct(F.lit("text").alias("kind"), F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))).alias("text"),
+                        F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("tokens"))
+        follows = F.when(F.size(done) > 0, is_text(last) & is_text(part)).otherwise(False)
+        return F.when(follows, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(part))).cast(PARTS)
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PARTS), add))
+
+
 def flatten_part(part: Column) -> Column:
     """A part as text: its escaped text, or a placeholder for an attachment."""
     placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
@@ -61,7 +75,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     attached = F.transform(F.filter(parts, lambda p: p["kind"].isin(*PART_TOKENS)), lambda p: F.struct(
         F.col("turn"), p["kind"].alias("kind"), p["ref"].alias("ref"), part_tokens(p).alias("tokens")))
     flat = messages.select("conv_id", F.struct(
-        "turn", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(parts, flatten_part), "").alias("body"),
+        "turn", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(joined_texts(parts), flatten_part), "").alias("body"),
         attached.alias("attached")).alias("m"))
     chats = flat.groupBy("conv_id").agg(F.sort_array(F.collect_list("m")).alias("ms"))
 

@@ -55,16 +55,21 @@ def line_key(line: Column) -> Column:
     return lower_ascii(F.btrim(line, F.lit(BLANKS)))
 
 
+def version_of() -> Column:
+    """Tells rows apart that share a doc_id but not their text."""
+    return F.xxhash64(text_of())
+
+
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Hashes of the lines whose key has ``min_chars`` code points or more: doc_id, place, h1, h2."""
-    lines = docs.select("doc_id", F.posexplode(F.split(text_of(), "\n")).alias("place", "line"))
-    keys = lines.where(F.length("line") >= min_chars).select("doc_id", "place", line_key(F.col("line")).alias("key"))
+    """Hashes of the lines whose key has ``min_chars`` code points or more: doc_id, version, place, h1, h2."""
+    lines = docs.select("doc_id", version_of().alias("version"), F.posexplode(F.split(text_of(), "\n")).alias("place", "line"))
+    keys = lines.where(F.length("line") >= min_chars).select("doc_id", "version", "place", line_key(F.col("line")).alias("key"))
     return keys.where(F.length("key") >= min_chars).select(
-        "doc_id", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        "doc_id", "version", "place", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
-    """Places of the lines to drop: doc_id and places, an array of line numbers from 0."""
+    """Places of the lines to drop: doc_id, version and places, an array of line numbers from 0."""
     lines = long_lines(docs, min_chars)
     bounds = docs.select(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     batch = reduce(lambda n, bound: n + (F.col("doc_id") <= bound).cast("int"), bounds, F.lit(0))
@@ -78,7 +83,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batc
         repeats.select(*KEY, "doc_id").distinct().groupBy(*KEY).count()
         .where(F.col("count") >= min_docs - 1).select(*KEY)
     )
-    return repeats.join(common, KEY, "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return repeats.join(common, KEY, "left_semi").groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
@@ -87,22 +92,22 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches
     Takes doc_id and text and returns doc_id, text without the dropped lines,
     n_lines (before) and n_dropped, one row per input row.  Lines with keys
     shorter than ``min_chars`` stay.  NULL and empty texts are one empty line.
-    Rows that share a doc_id count as one document.
+    Rows that share a doc_id count as one document, and each loses its own lines.
     """
-    drops = repeated_lines(docs.select("doc_id", "text"), min_chars, min_docs, batches)
-    return without_lines(docs.select("doc_id", "text"), drops).select("doc_id", "text", "n_lines", "n_dropped")
+    texts = docs.select("doc_id", "text")
+    lines = texts.withColumn("n_lines", F.size(F.split(text_of(), "\n")).cast("long"))
+    shorter = without_lines(lines, repeated_lines(texts, min_chars, min_docs, batches), "n_dropped")
+    return shorter.select("doc_id", "text", "n_lines", "n_dropped")
 
 
-def without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
-    """``docs`` with the lines at ``places`` taken out of text, and the counts n_lines and n_dropped."""
-    row = docs.select("doc_id", F.struct("*").alias("row"), F.split(text_of(), "\n").alias("lines")).join(drops, "doc_id", "left")
+def without_lines(docs: DataFrame, drops: DataFrame, count: str | None = None) -> DataFrame:
+    """``docs`` with the lines at ``places`` taken out of text, and their number in a new column named ``count``."""
+    row = docs.select("doc_id", version_of().alias("version"), F.struct("*").alias("row"), F.split(text_of(), "\n").alias("lines"))
+    found = row.join(drops, ["doc_id", "version"], "left")
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("places", F.expr("array()")))
-    return row.select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != "text"],
-        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    text = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("text")
+    dropped = [F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias(count)] if count else []
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], *dropped)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

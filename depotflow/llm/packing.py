@@ -74,16 +74,22 @@ def deal(sizes: np.ndarray) -> list[list[int]]:
 
 
 class Encoder:
-    """Token ids of texts, encoding each distinct word once and keeping its ids.
+    """Token ids of texts.
 
-    Words end at white space, which the tokenizer drops, so a text's ids are
-    those of its words in order.
+    Where a tokenizer drops white space, ignores case and splits off full stops and commas, a text's ids are
+    those of its words in order.  Each distinct word is then encoded once and its ids are kept.  Other
+    tokenizers encode every text whole.
     """
 
+    PROBE = "Some WORDS,  it's 12.5 words.\nÉté: (A.B.), x-Y.,"
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.by_words = True
+        whole = self.tokenizer.encode(self.PROBE, add_special_tokens=False).ids
+        self.by_words = next(self(pa.array([self.PROBE]))).tolist() == [*whole, END_ID]
 
     def learn(self, words: list[str]) -> None:
         """Encode the words not known yet; full stops and commas behind one are tokens of their own."""
@@ -93,7 +99,8 @@ class Encoder:
         for word in words:
             if word not in self.known:
                 stem = word.rstrip(".,")
-                new[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, "")
+                # Some letters end in a combining mark once they are in lower case, and a mark joins what follows.
+                new[word] = (stem, word[len(stem):]) if stem.lower()[-1:].isalnum() else (word, "")
         parts = [part for part in dict.fromkeys(part for pair in new.values() for part in pair) if part not in self.known]
         for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
@@ -102,6 +109,10 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, with ``END_ID`` after them."""
+        if not self.by_words:
+            for encoded in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False):
+                yield np.array([*encoded.ids, END_ID], dtype="<u4")
+            return
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         # The tokenizer ignores case, but for its special tokens such as <|name|>.

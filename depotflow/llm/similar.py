@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm.common import stored, text_of
@@ -34,6 +34,8 @@ TOLERANCE = 1e-6
 # Shingles that one side of a comparison holds in memory, about.
 BLOCK_SHINGLES = 1 << 17
 SLICE_ROWS = 200
+# Bits of the filter that finds the documents whose shingles are needed.
+FILTER_BITS = 1 << 26
 
 # Byte to lower-case word character, or 0 between words: ASCII letters and digits and all bytes above ASCII.
 LETTERS = np.array([ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c > 127 else 0 for c in range(256)], dtype=np.uint8)
@@ -202,6 +204,21 @@ def link_rows(threshold: float):
     return rows
 
 
+def likely_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is among ``members``, and a few others.
+
+    One bit per hashed member marks them.  The bits are broadcast, 64 to a row and so a
+    million rows at most, and the texts stay where they are.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    bit = lambda column: F.call_function("shiftleft", F.lit(1).cast("long"), (slot(column) % 64).cast("int"))
+    marks = members.groupBy(F.shiftright(slot("member"), 6).alias("word")).agg(F.bit_or(bit("member")).alias("bits"))
+    return texts.join(F.broadcast(marks), F.shiftright(slot("doc_id"), 6) == F.col("word")).where(
+        F.col("bits").bitwiseAND(bit("doc_id")) != 0).select(texts.columns)
+
+
 def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Link texts whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -233,8 +250,7 @@ def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
     dealt = stored(dealt, "buckets")
-    wanted = dealt.select("member").distinct()
-    sets = texts.join(wanted, F.col("doc_id") == F.col("member"), "left_semi").mapInArrow(set_rows, "member long, shingles binary")
+    sets = likely_members(texts, dealt).mapInArrow(set_rows, "member long, shingles binary")
     members = stored(sets.join(classes.select("member", "copies", "signature"), "member"), "members")
     group = ["bucket", "low", "high"]
     links = stored(

@@ -117,11 +117,12 @@ def read_records(data: bytes) -> Iterator[Record]:
         block = stream.exactly(int(headers["content-length"]))
         stream.exactly(4)
         payload, size = block, len(block)
+        kind, stated = headers.get("warc-type", ""), headers.get("warc-payload-digest", "").removeprefix("sha1:")
         if headers.get("content-type", "").startswith("application/http"):
             http, _, payload = block.partition(b"\r\n\r\n")
             sizes = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-            size = int(sizes[0]) if sizes else len(payload)
-        kind, stated = headers.get("warc-type", ""), headers.get("warc-payload-digest", "").removeprefix("sha1:")
+            # Only a revisit leaves out its payload, so only there the header knows better.
+            size = int(sizes[0]) if sizes and kind == "revisit" else len(payload)
         found = stated if kind == "revisit" else digest_of(payload)
         yield Record(headers.get("warc-record-id", ""), kind, headers.get("warc-target-uri"), headers.get("warc-refers-to"),
                      size, found, payload, not stated or stated == found)
@@ -171,7 +172,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", "url", text_of("html").alias("html"))
     digests = rows.select("page_id", F.sha2("html", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(first, "digest").where("page_id > first").select("page_id", "first").distinct()
+    revisits = digests.join(first, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +182,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 out.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
             yield pa.record_batch([pa.array(out, pa.binary())], names=["value"])
 
-    written = rows.join(revisits, "page_id", "left").mapInArrow(members, "value binary")
+    keyed = rows.withColumn("digest", F.sha2("html", 256)).join(revisits, ["page_id", "digest"], "left").drop("digest")
+    written = keyed.mapInArrow(members, "value binary")
     written.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
@@ -191,4 +193,4 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     write_archives(read_table(spark, root, "pages"), path)
     number = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
     return read_archives(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "digest_ok")

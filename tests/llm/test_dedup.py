@@ -86,3 +86,11 @@ def test_runs_hold_each_line_once_and_are_compacted(spark):
         runs.add(spark.createDataFrame(batch, "h1 long, h2 long, doc_id long"))
     assert [len(level) for level in runs.levels] == [1, 1]
     assert sorted(map(tuple, runs.all_lines().collect())) == [(1, 1, 9), (2, 2, 9), (3, 3, 8), (4, 4, 7)]
+
+
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    shared = "A third invented line that is long enough to be counted"
+    rows = [(i, f"{shared}\nown {i}") for i in range(1, 7)] + [(1, f"first stays\n{shared}"), (1, f"{shared}\nown 1"), (2, "no such line\nat all")]
+    got = sorted((r.doc_id, r.text, r.n_dropped) for r in line_dedup.dedup_lines(documents_of(spark, rows)).collect())
+    assert got == sorted([(i, f"own {i}", 1) for i in range(1, 6)] + [(6, f"{shared}\nown 6", 0), (1, "first stays", 1), (1, "own 1", 1),
+                                                                    (2, "no such line\nat all", 0)])

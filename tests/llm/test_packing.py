@@ -2,8 +2,10 @@
 
 import os
 from collections import defaultdict
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,3 +68,18 @@ def test_differencing_evens_out():
     groups = packing.difference(np.array([8, 7, 6, 5, 4]), 2)
     sums = sorted(sum([8, 7, 6, 5, 4][i] for i in g) for g in groups)
     assert sums == [14, 16]
+
+
+def test_ids_of_random_texts():
+    """Invented texts of letters with odd lower-case forms, marks and punctuation."""
+    random, tokenizer, encode = Random(6), Tokenizer.from_file(FILE), packing.Encoder(FILE)
+    assert encode.by_words
+    texts = ["".join(random.choices("aB\u0130\u0301\u1e9e\u03a3.,'5 \n-", k=random.randint(1, 12))) for _ in range(5000)] + ["\u0130.", "\u0130,x"]
+    for text, ids in zip(texts, encode(pa.array(texts))):
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID], repr(text)
+
+
+def test_tokenizers_that_see_case_and_blanks():
+    path = os.path.join(os.path.dirname(FILE), "byte_bpe_50k.json")
+    encode, text = packing.Encoder(path), "Some  Text. some text"
+    assert next(encode(pa.array([text]))).tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END_ID]

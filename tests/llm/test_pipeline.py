@@ -17,7 +17,7 @@ def test_stages(spark, scale):
     root = os.path.join(data_dir(), scale)
     if not os.path.isdir(root):
         pytest.skip("no such tables")
-    documents = spark.read.parquet(f"{root}/documents.parquet").withColumn("size", F.lit("own"))
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("*", *[F.lit("own").alias(c) for c in ("size", "n_lines", "n_dropped", "version", "class_id", "score")])
     docs, counts = documents, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, root), "test-stage")

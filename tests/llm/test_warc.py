@@ -31,7 +31,9 @@ def test_all_pages(spark, scale):
     if not os.path.isdir(root):
         pytest.skip("no such tables")
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
-    assert sorted(map(tuple, warc.archived_pages(spark, root).collect()), key=str) == expected([tuple(p) for p in pages.collect()])
+    found = warc.archived_pages(spark, root)
+    assert found.where("not digest_ok").count() == 0
+    assert sorted(map(tuple, found.drop("digest_ok").collect()), key=str) == expected([tuple(p) for p in pages.collect()])
 
 
 def test_payloads_come_back(spark, tmp_path):
@@ -62,3 +64,17 @@ def test_broken_archives():
     for bad in (good[:-20], gzip.compress(plain[:-9]), gzip.compress(b"HTTP/1.1\r\n\r\n")):
         with pytest.raises(ValueError):
             list(warc.read_records(bad))
+
+
+def test_repeated_page_ids_lose_nothing(spark, tmp_path):
+    rows = [(1, None, "shared"), (2, None, "shared"), (2, None, "only here"), (2, None, "shared"), (3, None, "only here")]
+    warc.write_archives(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "a"))
+    records = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert len(records) == 5 and {bytes(r.payload) for r in records if r.record_type == "response"} == {b"shared", b"only here"}
+
+
+def test_sizes_of_foreign_archives():
+    """An invented response whose own header states a wrong length."""
+    block = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n" + b"x" * 20
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+    assert [r.payload_bytes for r in warc.read_records(gzip.compress(head + block + b"\r\n\r\n"))] == [20]
