@@ -15,10 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from depotflow.plans import delivery, demand, forecast, history, incremental, intermediate, marts, nightly, quality, replenishment, stock
+from depotflow.plans import delivery, demand, forecast, history, incremental, intermediate, marts, nightly, quality, replenishment, stock, value
+from depotflow.sources.jdbc import SalesDatabase
 from depotflow.streaming import jobs as streams
 
-JOB_MODULES = (intermediate, marts, quality, stock, delivery, demand, forecast, history, replenishment, incremental, streams)
+JOB_MODULES = (intermediate, marts, quality, stock, delivery, demand, forecast, history, replenishment, value, incremental, streams)
 
 # Jobs that take (spark, folder of raw tables) and return a DataFrame.
 JOB_NAMES = (
@@ -35,6 +36,7 @@ JOB_NAMES = (
     "weekly_category_demand", "approx_distinct_products_sold", "net_sale_amount_quantiles",
     "regional_demand_rollup", "demand_forecast", "demand_forecast_backtest", "store_demand_anomalies", "store_history",
     "sales_restatements", "stock_transfer_plan", "stockout_risk_forecast", "stock_movement_reconciliation", "overdue_shipments",
+    "open_shipment_arrival_forecast", "list_price_realisation", "slow_moving_overstock", "stockout_cost_estimate",
     "stores_sales_daily_upsert", "shipments_daily_upsert",
     "inventory_daily_upsert", "late_inventory_rows", "store_list_refresh", "stream_sales_upsert",
     "stream_shipment_tracking", "stream_stockout_alerts", "stream_hourly_store_sales",
@@ -53,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("nightly", help="landing files to lake, raw, clean tables, marts and checks")
     run.add_argument("--landing", required=True)
     run.add_argument("--root", required=True, help="deployment folder for lake, raw, clean tables and marts")
+    run.add_argument("--sales-url", help="JDBC address of a database with one sales table per day")
+    run.add_argument("--sales-tables", help="query that returns the names of its tables")
+    run.add_argument("--sales-driver", help="JDBC driver class")
+    account = sub.add_parser("account", help="what became of every record that nightly runs took in")
+    account.add_argument("--root", required=True)
     job = sub.add_parser("job", help="run one job over a folder of raw tables")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("--raw", required=True)
@@ -65,7 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = _session()
     if args.command == "nightly":
-        nightly.nightly_run(spark, args.landing, nightly.Layout(args.root)).show(200, truncate=False)
+        properties = {"driver": args.sales_driver} if args.sales_driver else {}
+        database = SalesDatabase(args.sales_url, args.sales_tables, properties) if args.sales_url else None
+        nightly.nightly_run(spark, args.landing, nightly.Layout(args.root), database).show(200, truncate=False)
+        return 0
+    if args.command == "account":
+        nightly.account_for_records(spark, nightly.Layout(args.root)).show(truncate=False)
         return 0
     result = JOBS[args.name](spark, args.raw)
     if args.out:

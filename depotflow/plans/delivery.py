@@ -139,6 +139,35 @@ def overdue_shipments(spark: SparkSession, root: str) -> DataFrame:
     return overdue_shipments_of(Clean(spark, root).shipments)
 
 
+def open_shipment_arrival_forecast_of(shipments: DataFrame) -> DataFrame:
+    """When shipments in transit will probably arrive, from the delays of their carrier.
+
+    Only deliveries that came later than a shipment is already late tell about it.  They are counted
+    by carrier and delay first, so each carrier and age needs a few rows however many shipments there are.
+    """
+    carrier = F.coalesce(F.lower("carrier"), F.lit("")).alias("_carrier")
+    named = F.col("carrier").isNotNull().alias("_named")
+    today = shipments.agg(F.max("_file_date")).scalar()
+    waiting = shipments.where((F.col("delivery_status") == IN_TRANSIT) & F.col("expected_delivery_date").isNotNull()).select(
+        "shipment_id", "carrier", "expected_delivery_date", carrier, named, F.datediff(today, "expected_delivery_date").alias("_age"))
+    delays = shipments.where("delivery_delay_days is not null").groupBy(carrier, named, F.col("delivery_delay_days").alias("delay")).agg(F.count("*").alias("n"))
+    case = ["_carrier", "_named", "_age"]
+    so_far = Window.partitionBy(*case).orderBy("delay")
+    comparable = waiting.select(*case).distinct().join(delays, ["_carrier", "_named"]).where("delay > _age").select(
+        *case, "delay", "n", F.sum("n").over(so_far).alias("until"), F.sum("n").over(Window.partitionBy(*case)).alias("total"))
+    outlook = comparable.groupBy(*case).agg(
+        F.sum("n").alias("comparable_shipments"), (F.sum(F.when(F.col("delay") > 0, F.col("n")).otherwise(0)) / F.sum("n")).alias("late_share"),
+        F.min(F.when(F.col("until") * 2 >= F.col("total"), F.col("delay"))).alias("likely_delay_days"))
+    return waiting.join(outlook, case, "left").select(
+        "shipment_id", "carrier", "expected_delivery_date", F.coalesce("comparable_shipments", F.lit(0)).alias("comparable_shipments"),
+        "late_share", "likely_delay_days", F.date_add("expected_delivery_date", F.col("likely_delay_days")).alias("likely_delivery_date"))
+
+
+def open_shipment_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probable arrival and risk of lateness of every shipment still on its way."""
+    return open_shipment_arrival_forecast_of(Clean(spark, root).shipments)
+
+
 # Reference SQL (DuckDB) over the raw tables as views of the same names.
 
 _STATUS_MEASURES = """
@@ -252,3 +281,16 @@ SELECT shipment_id, warehouse_id, store_id, product_id, carrier, quantity_shippe
        CAST(date_diff('day', expected_delivery_date, day) AS INTEGER) AS days_overdue
 FROM int_shipments, today WHERE delivery_status = 'IN_TRANSIT' AND expected_delivery_date < day
 """)
+
+OPEN_SHIPMENT_ARRIVAL_FORECAST_SQL = with_clean_tables("""
+, today AS (SELECT max(_file_date) AS day FROM int_shipments),
+waiting AS (SELECT shipment_id, carrier, expected_delivery_date, date_diff('day', expected_delivery_date, day) AS age
+            FROM int_shipments, today WHERE delivery_status = 'IN_TRANSIT' AND expected_delivery_date IS NOT NULL),
+known AS (SELECT w.shipment_id, s.delivery_delay_days AS delay FROM waiting w JOIN int_shipments s
+          ON lower(s.carrier) IS NOT DISTINCT FROM lower(w.carrier) AND s.delivery_delay_days > w.age),
+outlook AS (SELECT shipment_id, count(*) AS n, count(*) FILTER (delay > 0) / count(*) AS late_share, CAST(quantile_disc(delay, 0.5) AS INTEGER) AS likely
+            FROM known GROUP BY shipment_id)
+SELECT w.shipment_id, carrier, expected_delivery_date, coalesce(n, 0) AS comparable_shipments, late_share, likely AS likely_delay_days,
+       expected_delivery_date + likely AS likely_delivery_date
+FROM waiting w LEFT JOIN outlook o ON o.shipment_id IS NOT DISTINCT FROM w.shipment_id
+""")

@@ -30,6 +30,7 @@ output is replaced rather than appended, the replay changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,16 +76,18 @@ def drifted_files(headers: DataFrame, contract: C.Contract) -> DataFrame:
     return file_outcomes(headers, contract).where(F.col("outcome") == DRIFT).select("_location", "expected", "found")
 
 
-def check_drift(headers: DataFrame, contract: C.Contract) -> list[str]:
-    """Fail for files that can't be read or whose columns have drifted, naming all of them.
-
-    Returns the locations of files without records.
-    """
+def faults_of(headers: DataFrame, contract: C.Contract) -> tuple[list[str], list[str]]:
+    """Files that can't be read or whose columns have drifted, with the reason; and the locations of files without records."""
     noted = file_outcomes(headers, contract).where((F.col("outcome") != ACCEPTED) | (F.col("records") == 0)).collect()
-    bad = [f"{r._location} ({r.fault or 'column drift'})" for r in noted if r.outcome != ACCEPTED]
-    if bad:
-        _fail(f"unreadable or drifted {contract.name} landing files", bad)
-    return [r._location for r in noted]
+    faults = [f"{r._location} ({r.fault or 'column drift'})" for r in noted if r.outcome != ACCEPTED]
+    return faults, [r._location for r in noted if r.outcome == ACCEPTED]
+
+
+def check_drift(headers: DataFrame, contract: C.Contract) -> None:
+    """Fail for files that can't be read or whose columns have drifted, naming all of them."""
+    faults, _ = faults_of(headers, contract)
+    if faults:
+        _fail("unreadable or drifted landing files", faults)
 
 
 def _where(col: str) -> F.Column:
@@ -207,7 +210,9 @@ def delivery_counts(typed: DataFrame, contract: C.Contract) -> DataFrame:
 
 def write_report(rows: DataFrame, lake_root: str, report: str, entity: str) -> None:
     """Store report rows by delivery; a delivery taken in again replaces its own part."""
-    delivery = F.concat_ws("@", "path", F.col("_ingested_at").cast("string"))
+    # A database table is read once, so its path alone stands for it, however often the read is repeated.
+    once = F.startswith("path", F.lit(f"{jdbc.DATABASE}/"))
+    delivery = F.when(once, F.col("path")).otherwise(F.concat_ws("@", "path", F.col("_ingested_at").cast("string")))
     (
         rows.withColumn("entity", F.lit(entity)).withColumn("_delivery", delivery).withColumnRenamed("path", "_file")
         .write.mode("overwrite")
@@ -240,24 +245,37 @@ def write_deliveries(typed: DataFrame, contract: C.Contract, lake_root: str, str
     ])
 
 
-def ingest_entity(spark: SparkSession, contract: C.Contract, files: list[tuple], lake_root: str, strict: bool = False) -> list[str]:
-    """Check, cast, deduplicate and write the given files of one entity.
+@dataclass(frozen=True)
+class CheckedFiles:
+    """The typed records of one entity's files, what is wrong with the files, and those without records."""
+
+    contract: C.Contract
+    typed: DataFrame
+    faults: list[str]
+    empty: DataFrame | None
+
+
+def check_entity(spark: SparkSession, contract: C.Contract, files: list[tuple]) -> CheckedFiles:
+    """Read and check the given files of one entity.
 
     ``files`` holds (relative path, location, landing time) of each file;
-    the landing time becomes the records' ``_ingested_at``.  Returns the paths that
-    strict mode refused.
+    the landing time becomes the records' ``_ingested_at``.
     """
-    locations = [loc for _, loc, _ in files]
-    headers, records = read_landing(spark, locations, contract)
-    empty = check_drift(headers, contract)
+    headers, records = read_landing(spark, [location for _, location, _ in files], contract)
+    faults, empty = faults_of(headers, contract)
     paths = spark.createDataFrame(files, "path string, _location string, _ingested_at timestamp")
     typed = cast_records(records, contract).join(F.broadcast(paths), "_location")
-    refused = []
+    return CheckedFiles(contract, typed, faults, paths.where(F.col("_location").isin(empty)) if empty else None)
+
+
+def ingest_entity(spark: SparkSession, files: CheckedFiles, lake_root: str, strict: bool = False) -> list[str]:
+    """Deduplicate and write the checked files of one entity.  Returns the paths that strict mode refused."""
+    typed, refused = files.typed, []
     if strict:
-        broken = strict_violations(typed, contract, ["path"]).select("path").distinct()
+        broken = strict_violations(typed, files.contract, ["path"]).select("path").distinct()
         refused = [r.path for r in broken.collect()]
         typed = typed.join(F.broadcast(spark.createDataFrame([(p,) for p in refused], "path string")), "path", "left_anti")
-    write_deliveries(typed, contract, lake_root, strict, paths.where(F.col("_location").isin(empty)) if empty else None)
+    write_deliveries(typed, files.contract, lake_root, strict, files.empty)
     return refused
 
 
@@ -271,11 +289,18 @@ def plan_ingest(spark: SparkSession, landing_root: str, ledger_path: str) -> lis
 
 
 def ingest_files(spark: SparkSession, chosen: list, lake_root: str, strict: bool = False) -> list[str]:
-    """Take in the chosen files, one entity after the other; returns the paths that strict mode refused."""
+    """Take in the chosen files; returns the paths that strict mode refused.
+
+    All files are checked before any is written.  If some are faulty, the run fails and names every one.
+    """
     by_entity: dict[str, list[tuple]] = {}
     for r in chosen:
         by_entity.setdefault(r.entity, []).append((r.path, r.location, r.modified))
-    refused = in_parallel(spark, lambda e: ingest_entity(spark, C.contract(e), by_entity[e], lake_root, strict), sorted(by_entity))
+    checked = in_parallel(spark, lambda e: check_entity(spark, C.contract(e), by_entity[e]), sorted(by_entity))
+    faults = [fault for files in checked for fault in files.faults]
+    if faults:
+        _fail("unreadable or drifted landing files", faults)
+    refused = in_parallel(spark, lambda files: ingest_entity(spark, files, lake_root, strict), checked)
     return [path for paths in refused for path in paths]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotflow.plans import delivery as D
 from depotflow.plans import demand as M
-from depotflow.plans import forecast, history, marts, replenishment
+from depotflow.plans import forecast, history, marts, replenishment, value
 from depotflow.plans import quality as Q
 from depotflow.plans import stock as S
 from depotflow.plans.intermediate import Clean
@@ -45,6 +45,10 @@ CASES = [
     (M.weekly_category_demand, M.WEEKLY_CATEGORY_DEMAND_SQL),
     (M.regional_demand_rollup, M.REGIONAL_DEMAND_ROLLUP_SQL),
     (D.overdue_shipments, D.OVERDUE_SHIPMENTS_SQL),
+    (D.open_shipment_arrival_forecast, D.OPEN_SHIPMENT_ARRIVAL_FORECAST_SQL),
+    (value.list_price_realisation, value.LIST_PRICE_REALISATION_SQL),
+    (value.slow_moving_overstock, value.SLOW_MOVING_OVERSTOCK_SQL),
+    (value.stockout_cost_estimate, value.STOCKOUT_COST_ESTIMATE_SQL),
     (forecast.store_demand_anomalies, forecast.STORE_DEMAND_ANOMALIES_SQL),
     (history.store_history, history.STORE_HISTORY_SQL),
     (history.sales_restatements, history.SALES_RESTATEMENTS_SQL),
