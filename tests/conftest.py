@@ -11,7 +11,7 @@ import pytest
 
 from depotflow.session import local_session
 
-TABLES = ("documents", "suppliers", "products", "warehouses", "stores_details", "inventory", "shipments", "stores_sales")
+TABLES = ("documents", "benchmark", "suppliers", "products", "warehouses", "stores_details", "inventory", "shipments", "stores_sales")
 
 
 def data_dir() -> str:
