@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotflow.session import new_work_dir
+from depotflow.session import stored
+
+__all__ = ["BLANKS", "UPPER", "WORD", "lower_ascii", "stored", "text_of", "words_of"]
 
 # Space and the ASCII control characters tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -13,16 +15,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared work folder and read again.
-
-    The written copy cuts the lineage and survives the loss of executors.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_of(column: str = "text") -> Column:
     """The text column with NULL as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
