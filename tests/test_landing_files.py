@@ -125,3 +125,25 @@ def test_numbers_are_read_strictly(spark, value, kind, expected):
             typed.collect()
     else:
         assert typed.first().n == expected
+
+
+@pytest.mark.parametrize("layout", ["flat", "braces in texts", "nested"])
+def test_large_json_files_are_split(spark, tmp_path, layout):
+    """The records of a file that several tasks read keep their order, line numbers and values."""
+    def record(i):
+        store = "{'a': \\\"}, {\\\\" if layout == "braces in texts" and i % 7 == 0 else "S1"
+        carrier = '{"name": "X"}' if layout == "nested" and i == 1500 else "null"
+        values = {k: f'"{i}"' for k in SHIPMENTS.names} | {"store_id": f'"{store}"', "carrier": carrier}
+        return "{" + ", ".join(f'"{k}": {v}' for k, v in values.items()) + "}"
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        headers, records = read(spark, tmp_path / "a.json", "[" + ",\n".join(record(i) for i in range(3000)) + "]\n", SHIPMENTS)
+        header, rows = headers.first(), sorted(records.collect(), key=lambda r: r._line)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert header.records == 3000 and header.fault is None
+    assert header.found == [("carrier.name" if layout == "nested" and k == "carrier" else k) for k in SHIPMENTS.names]
+    assert [(r._line, r.shipment_id) for r in rows] == [(i + 1, str(i)) for i in range(3000)]
+    assert {r.store_id for r in rows} == ({"S1", "{'a': \"}, {\\"} if layout == "braces in texts" else {"S1"})
