@@ -167,3 +167,10 @@ def test_backtest_beats_last_week_and_sees_no_later_file(spark, sf001, odd):
     for r in rows:
         other = again[r.region, r.product_category, r.day]
         assert (other.naive_units, round(other.forecast_units, 9)) == (r.naive_units, round(r.forecast_units, 9))
+
+
+def test_forecast_reads_stored_sales(spark, sf0001):
+    """A backtest chooses the newest version of each sale once, not for each of its sums."""
+    from depotflow.plans.forecast import demand_forecast_backtest
+
+    assert "transaction_id" not in demand_forecast_backtest(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()

@@ -147,3 +147,16 @@ def test_large_json_files_are_split(spark, tmp_path, layout):
     assert header.found == [("carrier.name" if layout == "nested" and k == "carrier" else k) for k in SHIPMENTS.names]
     assert [(r._line, r.shipment_id) for r in rows] == [(i + 1, str(i)) for i in range(3000)]
     assert {r.store_id for r in rows} == ({"S1", "{'a': \"}, {\\"} if layout == "braces in texts" else {"S1"})
+
+
+def test_few_duplicates_move_no_other_records(spark):
+    """Records without duplicates reach the lake without a shuffle; the first of equal keys stays, also of missing ones."""
+    rows = [("S1", 1), ("S1", 2), (None, 3), (None, 4), ("S2", 5)]
+    typed = spark.createDataFrame(rows, "supplier_id string, _line long").selectExpr(
+        "*", "'suppliers.csv' as path", "timestamp'2026-03-02 00:00:00' as _ingested_at", "'a' as supplier_name", "'b' as category", "'c' as country")
+    found = ingest.Duplicates.among(typed, SUPPLIERS)
+    kept = found.kept()
+    assert sorted(r._line for r in kept.collect()) == [1, 3, 5]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r._line for r in found.report().collect()) == [1, 2, 3, 4]
+    assert [(r.delivered_rows, r.dropped_rows) for r in found.counts().collect()] == [(5, 2)]
