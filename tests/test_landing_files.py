@@ -149,6 +149,24 @@ def test_large_json_files_are_split(spark, tmp_path, layout):
     assert {r.store_id for r in rows} == ({"S1", "{'a': \"}, {\\"} if layout == "braces in texts" else {"S1"})
 
 
+@pytest.mark.parametrize("layout", ["plain", "quoted", "breaks in quotes"])
+def test_large_csv_files_are_split(spark, tmp_path, layout):
+    """Several tasks read a file whose lines are its records; order, line numbers and values stay in any case."""
+    name = {"plain": "a", "quoted": 'say ""a"", b', "breaks in quotes": "a\nb"}[layout]
+    lines = [f'S{i},"{name}",x,' if layout != "plain" else f"S{i},a,x," for i in range(3000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        headers, records = read(spark, tmp_path / "a.csv", "\n".join([HEADER, *lines]) + "\n")
+        header, rows = headers.first(), sorted(records.selectExpr("*", "spark_partition_id() as task").collect(), key=lambda r: r._line)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert (header.found, header.records, header.fault) == (SUPPLIERS.names, 3000, None)
+    assert [(r._line, r.supplier_id) for r in rows] == [(i + 1, f"S{i}") for i in range(3000)]
+    assert {(r.supplier_name, r.category, r.country) for r in rows} == {(name.replace('""', '"'), "x", None)}
+    assert layout == "breaks in quotes" or len({r.task for r in rows}) > 1
+
+
 def test_few_duplicates_move_no_other_records(spark):
     """Records without duplicates reach the lake without a shuffle; the first of equal keys stays, also of missing ones."""
     rows = [("S1", 1), ("S1", 2), (None, 3), (None, 4), ("S2", 5)]
